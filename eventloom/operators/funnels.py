@@ -137,3 +137,77 @@ def funnel_dropoff(funnel: DataFrame) -> DataFrame:
                      "drop_pct", level.alias("drop_level"),
                      F.coalesce(F.col("step_order") == first_best, F.lit(False)).alias("is_biggest_drop"),
                      F.coalesce(full, F.lit(False)).alias("last_step_full"))
+
+
+def category_funnel(events: DataFrame, mappings: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Unordered funnel over event categories for every stored definition.
+
+    A category's names are mapped names with ``used_in_funnel`` and that exact
+    category (never ``unknown``). Step n keeps the users of step n-1 who have
+    any event of its names; a step whose category has no names passes users
+    through (none on step 0). Anonymous users are left out; projects without
+    mappings give no rows. ``conversion_rate`` is against the previous step
+    (1 dp), ``overall_rate`` is last / first.
+
+    Plan: events join the mappings (a fixed-size table) to give distinct
+    (project, user, category); that joins the exploded funnel steps on
+    (project, category). Per (funnel, user) the satisfied step orders give the
+    user's depth = the first named step it misses. Counts per step are then
+    sums over depths -- no per-step passes over the events.
+    """
+    named = mappings.where(F.col("used_in_funnel") & (F.col("category") != "unknown")).select(
+        "project_id", "event_name", "category")
+    user_cats = (events.where(F.col("user_id") != "")
+                 .select("project_id", "user_id", "event_name").distinct()
+                 .join(named, ["project_id", "event_name"])
+                 .select("project_id", "user_id", "category").distinct())
+    mapped_projects = mappings.select("project_id").distinct()
+    steps = (definitions.join(mapped_projects, "project_id", "left_semi")
+             .select("project_id", "funnel_id", F.posexplode("steps").alias("step_order", "step_name")))
+    project_cats = named.select("project_id", F.col("category").alias("step_name")).distinct() \
+        .withColumn("has_names", F.lit(True))
+    steps = (steps.join(project_cats, ["project_id", "step_name"], "left")
+             .withColumn("has_names", F.coalesce("has_names", F.lit(False))))
+    n_steps = steps.groupBy("funnel_id").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.sort_array(F.collect_list(F.when(F.col("has_names"), F.col("step_order")))).alias("named"),
+        F.max(F.when(F.col("step_order") == 0, F.col("has_names"))).alias("first_named"))
+    hits = (steps.where("has_names")
+            .join(user_cats.withColumnRenamed("category", "step_name"), ["project_id", "step_name"])
+            .groupBy("funnel_id", "user_id").agg(F.collect_set("step_order").alias("done")))
+    depth = (hits.join(n_steps, "funnel_id")
+             .where(F.col("first_named"))
+             .select("funnel_id", F.coalesce(
+                 F.array_min(F.filter("named", lambda s: ~F.array_contains(F.col("done"), s))),
+                 F.col("n_steps")).alias("depth")))
+    per_depth = depth.groupBy("funnel_id", "depth").agg(F.count(F.lit(1)).alias("users"))
+    grid = steps.select("project_id", "funnel_id", "step_order", "step_name")
+    counted = (grid.join(per_depth, "funnel_id", "left")
+               .groupBy("project_id", "funnel_id", "step_order", "step_name")
+               .agg(F.coalesce(F.sum(F.when(F.col("depth") > F.col("step_order"), F.col("users"))),
+                               F.lit(0)).cast("bigint").alias("count")))
+    w = Window.partitionBy("funnel_id").orderBy("step_order")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = F.coalesce(F.lag("count").over(w), F.col("count"))
+    first = F.first("count").over(whole)
+    last = F.last("count").over(whole)
+    conv = F.when(prev == 0, F.lit(0.0)).otherwise(F.round(F.col("count") * 100.0 / prev, 1))
+    overall = F.when(first == 0, F.lit(0.0)).otherwise(F.round(last * 100.0 / first, 1))
+    return counted.select("project_id", "funnel_id", F.col("step_order").cast("int"), "step_name",
+                          "count", conv.alias("conversion_rate"), overall.alias("overall_rate"))
+
+
+def merge_funnel_runs(stored: DataFrame, fresh: DataFrame, run_date, since) -> DataFrame:
+    """Stored funnel results with a fresh run upserted: for each funnel in
+    ``fresh``, stored rows dated ``since`` or later are replaced by the fresh
+    rows dated ``run_date``; all other stored rows stay as they are."""
+    new = fresh.select("project_id", "funnel_id", F.lit(run_date).cast("date").alias("date"),
+                       "step_order", "step_name", "count", "conversion_rate")
+    refreshed = fresh.select("funnel_id").distinct().withColumn("_refreshed", F.lit(True))
+    old = stored.select("project_id", "funnel_id", "date", "step_order", "step_name", "count",
+                        "conversion_rate")
+    since_date = F.lit(since).cast("date")
+    kept = (old.join(refreshed, "funnel_id", "left")
+            .where(F.col("_refreshed").isNull() | (F.col("date") < since_date))
+            .drop("_refreshed"))
+    return kept.select(*new.columns).unionByName(new)

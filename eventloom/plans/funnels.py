@@ -19,3 +19,56 @@ def run_window_funnel(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
 def run_funnel_dropoff(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Drop-off report of the ordered funnel."""
     return FN.funnel_dropoff(run_window_funnel(spark, tables_dir, **kw))
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from eventloom.session import ensure_utc
+    from eventloom.sources.tables import read_table
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, name)
+
+
+def run_category_funnel(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
+                        days: int = 30) -> DataFrame:
+    """Unordered category funnel of every stored definition over 30 days."""
+    return FN.category_funnel(events_last(spark, tables_dir, as_of, days),
+                              _stored(spark, tables_dir, "event_mappings"),
+                              _stored(spark, tables_dir, "funnel_definitions"))
+
+
+def merged_funnel_history(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
+                          days: int = 30) -> DataFrame:
+    """The stored funnel results with today's fresh category-funnel run
+    replacing each refreshed funnel's rows of the lookback period."""
+    from eventloom.sources.events import as_date, date_window
+    start, today = date_window(as_of, days)
+    fresh = run_category_funnel(spark, tables_dir, as_of, days)
+    return FN.merge_funnel_runs(_stored(spark, tables_dir, "funnel_runs"), fresh, today, start)
+
+
+def run_funnel_history(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 30,
+                       out_path: str | None = None) -> DataFrame:
+    """Upserts a fresh category-funnel run into the stored funnel results,
+    writes the merged table to a new location (never over the table being
+    read) and returns it in (project, funnel, date, step) order."""
+    from eventloom.session import scratch_path
+    merged = merged_funnel_history(spark, tables_dir, as_of, days)
+    path = out_path or scratch_path(spark, "funnel_runs")
+    merged.write.mode("overwrite").parquet(path)
+    return (spark.read.parquet(path)
+            .orderBy("project_id", "funnel_id", "date", "step_order"))
+
+
+def run_apply_mapping_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored taxonomy with the user edits applied."""
+    from eventloom.operators import taxonomy as TX
+    return TX.apply_mapping_edits(_stored(spark, tables_dir, "event_mappings"),
+                                  _stored(spark, tables_dir, "mapping_edits"))
+
+
+def run_detect_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword-scored taxonomy rows for event names that have no mapping."""
+    from eventloom.operators import taxonomy as TX
+    from eventloom.plans.dashboard import raw_events
+    return TX.detect_mappings(raw_events(spark, tables_dir),
+                              _stored(spark, tables_dir, "event_mappings"))
