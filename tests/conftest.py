@@ -50,15 +50,17 @@ def duck(tables_dir: str):
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v):
+    """A comparable Python value: decimals become floats, datetimes naive UTC,
+    arrays tuples and maps sorted tuples."""
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -71,24 +73,42 @@ def norm(v, digits: int = 6):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):
         return norm(v.tolist())
-    if isinstance(v, bool):
-        return v
+    return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.2f}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
     return v
 
 
 def sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(_coarse(x))) for x in row)
+
+
+def close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=tol, abs_tol=tol)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_rows, columns=None, digits: int = 6):
-    """Spark rows equal DuckDB rows as multisets (floats to ``digits``)."""
-    got = [tuple(norm(x, digits) for x in r) for r in spark_df.collect()]
-    want = [tuple(norm(x, digits) for x in r) for r in duck_rows]
+    """Spark rows equal DuckDB rows as multisets; floats agree to a relative
+    or absolute tolerance of 10**-digits (enough for last-digit rounding)."""
+    tol = 10.0 ** -digits
+    got = [tuple(norm(x) for x in r) for r in spark_df.collect()]
+    want = [tuple(norm(x) for x in r) for r in duck_rows]
     got.sort(key=sort_key)
     want.sort(key=sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"
+        assert close(g, w, tol), f"\n got  {g}\n want {w}"
 
 
 def check_against_sql(spark, runner, sql_name: str, tables_dir: str, digits: int = 6):
