@@ -111,7 +111,20 @@ def assert_same_rows(spark_df, duck_rows, columns=None, digits: int = 6):
         assert close(g, w, tol), f"\n got  {g}\n want {w}"
 
 
-def check_against_sql(spark, runner, sql_name: str, tables_dir: str, digits: int = 6):
+def _parsed_json(rows, names, json_columns):
+    import json
+    idx = [names.index(c) for c in json_columns]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(tuple(r))
+    return out
+
+
+def check_against_sql(spark, runner, sql_name: str, tables_dir: str, digits: int = 6, json_columns=()):
     from eventloom.plans.sql import statement
     df = runner(spark, tables_dir)
     con = duck(tables_dir)
@@ -119,4 +132,14 @@ def check_against_sql(spark, runner, sql_name: str, tables_dir: str, digits: int
     names = [d[0] for d in rel.description]
     rows = rel.fetchall()
     assert names == df.columns, f"columns {df.columns} != {names}"
-    assert_same_rows(df, rows, digits=digits)
+    if json_columns:
+        class Rows:
+            def __init__(self, data):
+                self.data = data
+
+            def collect(self):
+                return self.data
+        got = _parsed_json([tuple(r) for r in df.collect()], names, json_columns)
+        assert_same_rows(Rows(got), _parsed_json(rows, names, json_columns), digits=digits)
+    else:
+        assert_same_rows(df, rows, digits=digits)
