@@ -1,4 +1,4 @@
--- Validation, key resolution and envelopes of track requests.
+-- Validation, key resolution and envelopes of track requests; event ids shown as x.
 WITH r AS (SELECT *, CASE WHEN properties IS NOT NULL AND json_valid(properties) THEN properties END AS pj FROM track_requests),
 p AS (SELECT *, CASE WHEN pj IS NOT NULL THEN json_type(pj) END AS pt,
     CASE WHEN json_type(pj) = 'OBJECT' THEN json_type(pj, '$."$revenue"') END AS rt,
