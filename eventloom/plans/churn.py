@@ -37,19 +37,29 @@ def run_build_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SQ.build_vocabularies(all_events(spark, tables_dir))
 
 
+def sequence_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned events (clustered by user and day) and vocabularies, written
+    once to the shared folder: both the vocabulary and the token positions
+    read them, so the event log is deduplicated once, not per consumer."""
+    from eventloom.session import materialize
+    ev = materialize(events_between(spark, tables_dir, None, None, by_user_day=True).select(
+        "event_id", "project_id", "user_id", "event_name", "timestamp", "date", "session_id", "device",
+        "browser", "language", "url"), "sequence_events")
+    return ev, materialize(SQ.build_vocabularies(ev), "sequence_vocabularies")
+
+
 def run_event_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = all_events(spark, tables_dir)
-    return SQ.event_sequences(ev, SQ.build_vocabularies(ev))
+    ev, vocab = sequence_inputs(spark, tables_dir)
+    return SQ.event_sequences(ev, vocab)
 
 
 def run_pad_sequences(spark: SparkSession, tables_dir: str, max_len: int = 200) -> DataFrame:
-    ev = all_events(spark, tables_dir)
-    return SQ.pad_sequences(ev, SQ.build_vocabularies(ev), max_len)
+    ev, vocab = sequence_inputs(spark, tables_dir)
+    return SQ.pad_sequences(ev, vocab, max_len)
 
 
 def run_mask_tokens(spark: SparkSession, tables_dir: str, prob: float = 0.15, seed: int = 7) -> DataFrame:
-    ev = all_events(spark, tables_dir)
-    vocab = SQ.build_vocabularies(ev)
+    ev, vocab = sequence_inputs(spark, tables_dir)
     return SQ.mask_tokens(SQ.pad_sequences(ev, vocab), vocab, prob, seed)
 
 

@@ -17,11 +17,11 @@ LIVE_AS_OF = "2024-06-30T12:00:00Z"
 
 
 def events_between(spark: SparkSession, tables_dir: str, start: dt.date | None,
-                   end: dt.date | None) -> DataFrame:
+                   end: dt.date | None, by_user_day: bool = False) -> DataFrame:
     """Deduplicated, parsed events of the stored event log with UTC date in
     [start, end] (``None`` = unbounded)."""
     ensure_utc(spark)
-    return E.clean_events(read_table(spark, tables_dir, EVENT_LOG), start, end)
+    return E.clean_events(read_table(spark, tables_dir, EVENT_LOG), start, end, by_user_day=by_user_day)
 
 
 def events_last(spark: SparkSession, tables_dir: str, as_of, days: int | None) -> DataFrame:

@@ -141,7 +141,7 @@ def run_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sessionize(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    ev = events_between(spark, tables_dir, None, None).select(
+    ev = events_between(spark, tables_dir, None, None, by_user_day=True).select(
         "event_id", "project_id", "user_id", "timestamp", "date", "session_id")
     return S.sessionize(ev, gap_seconds).select(
         "event_id", "project_id", "user_id", "timestamp", "session_id", "gap_seconds",

@@ -114,19 +114,26 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 
 def clean_events(event_log: DataFrame, start: dt.date | None = None,
-                 end: dt.date | None = None, projects=None) -> DataFrame:
+                 end: dt.date | None = None, projects=None, by_user_day: bool = False) -> DataFrame:
     """Deduplicated, parsed events with UTC date in [start, end].
 
     Copies of an event carry the same values except ``created_at``, so the
     key-level ``dropDuplicates`` keeps any copy; it runs as a partial
-    aggregate (duplicates are merged before the shuffle).
+    aggregate (duplicates are merged before the shuffle). ``event_name`` and
+    ``date`` are fixed by the key, so grouping on them too changes nothing but
+    lets name and date filters of later operators reach the scan.
+
+    ``by_user_day`` hash-partitions the rows by (project, user, date) before
+    deduplicating: per-user operators that work in day buckets (sessions,
+    sequences) then reuse that one shuffle instead of a second one.
     """
     df = event_log.where(in_dates(F.col("timestamp"), start, end))
     if projects is not None:
         df = df.where(F.col("project_id").isin(list(projects)))
-    # event_name is fixed by the key, so grouping on it too changes nothing
-    # but lets name filters of later operators reach the scan.
-    return parsed_columns(df.drop("created_at")).dropDuplicates(EVENT_KEY + ["event_name"])
+    parsed = parsed_columns(df.drop("created_at"))
+    if by_user_day:
+        parsed = parsed.repartition("project_id", "user_id", "date")
+    return parsed.dropDuplicates(EVENT_KEY + ["event_name", "date"])
 
 
 def event_scan(event_log: DataFrame, as_of, days: int | None = 90, projects=None) -> DataFrame:
