@@ -40,6 +40,7 @@ CASES = [
     ("pr_auc", PQ.run_pr_auc),
     ("best_threshold", PQ.run_best_threshold),
     ("calibration_report", PQ.run_calibration_report),
+    ("cv_drift", PQ.run_cv_drift),
 ]
 
 
