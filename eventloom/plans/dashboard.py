@@ -41,7 +41,7 @@ def run_event_scan(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
     return E.event_scan(read_table(spark, tables_dir, EVENT_LOG), as_of, days)
 
 
-def run_dedup_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event log with repeats and re-inserts collapsed (latest insert wins)."""
     ensure_utc(spark)
     return E.dedup_events(read_table(spark, tables_dir, EVENT_LOG)).select(*E.EVENT_COLUMNS)
@@ -50,10 +50,17 @@ def run_dedup_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_deduplicated_events(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Writes the deduplicated event log as a new table partitioned by event
     date (never over the table it reads) and returns the written table."""
-    E.write_events(run_dedup_event_log(spark, tables_dir), out_path, mode="overwrite")
+    E.write_events(deduplicated_log(spark, tables_dir), out_path, mode="overwrite")
     return spark.read.parquet(out_path).select(*E.EVENT_COLUMNS)
 
 
+def run_dedup_event_log(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Deduplicates the event log into a new date-partitioned table (in the
+    shared folder unless a path is given) and returns that table."""
+    from eventloom.session import scratch_path
+    return store_deduplicated_events(spark, tables_dir, out_path or scratch_path(spark, "event_log_clean"))
+
+
 def run_overview(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     return M.overview(events_between(spark, tables_dir, None, None), as_of)
 

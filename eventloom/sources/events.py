@@ -114,7 +114,8 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 
 def clean_events(event_log: DataFrame, start: dt.date | None = None,
-                 end: dt.date | None = None, projects=None, by_user_day: bool = False) -> DataFrame:
+                 end: dt.date | None = None, projects=None, by_user_day: bool = False,
+                 deduplicated: bool = False) -> DataFrame:
     """Deduplicated, parsed events with UTC date in [start, end].
 
     Copies of an event carry the same values except ``created_at``, so the
@@ -126,13 +127,19 @@ def clean_events(event_log: DataFrame, start: dt.date | None = None,
     ``by_user_day`` hash-partitions the rows by (project, user, date) before
     deduplicating: per-user operators that work in day buckets (sessions,
     sequences) then reuse that one shuffle instead of a second one.
+
+    ``deduplicated=True`` skips the deduplication for a table already written
+    by the deduplication job (see ``write_events``): analyses then cost a
+    pruned scan with no shuffle of their own.
     """
     df = event_log.where(in_dates(F.col("timestamp"), start, end))
     if projects is not None:
         df = df.where(F.col("project_id").isin(list(projects)))
-    parsed = parsed_columns(df.drop("created_at"))
+    parsed = parsed_columns(df.drop(*[c for c in ("created_at", "event_date") if c in df.columns]))
     if by_user_day:
         parsed = parsed.repartition("project_id", "user_id", "date")
+    if deduplicated:
+        return parsed
     return parsed.dropDuplicates(EVENT_KEY + ["event_name", "date"])
 
 

@@ -32,3 +32,15 @@ def test_matches_sql(spark, sf_dir, name, runner):
 @pytest.mark.parametrize("name,runner", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, runner):
     check_against_sql(spark, runner, name, odd_dir)
+
+
+def test_deduplicated_table_gives_the_same_metrics(spark, sf_dir, tmp_path):
+    from eventloom.operators import metrics as M
+    from eventloom.sources import events as E
+    path = str(tmp_path / "events")
+    D.store_deduplicated_events(spark, sf_dir, path)
+    clean = E.clean_events(spark.read.parquet(path), deduplicated=True)
+    raw = E.clean_events(spark.read.parquet(f"{sf_dir}/event_log.parquet"))
+    a = sorted(map(tuple, M.overview(clean, "2024-06-30").collect()))
+    b = sorted(map(tuple, M.overview(raw, "2024-06-30").collect()))
+    assert a == b
