@@ -28,21 +28,36 @@ def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def run_category_funnel(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
-                        days: int = 30) -> DataFrame:
+def category_funnel_rows(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
+                         days: int = 30) -> DataFrame:
     """Unordered category funnel of every stored definition over 30 days."""
     return FN.category_funnel(events_last(spark, tables_dir, as_of, days),
                               _stored(spark, tables_dir, "event_mappings"),
                               _stored(spark, tables_dir, "funnel_definitions"))
 
 
+def run_category_funnel(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 30,
+                        out_path: str | None = None) -> DataFrame:
+    """Computes today's category funnels once (written to the shared folder),
+    stores them dated today -- replacing each refreshed funnel's stored rows
+    of the lookback period, in a new copy of the funnel results -- and
+    returns today's rows."""
+    from eventloom.session import materialize, scratch_path
+    from eventloom.sources.events import date_window
+    start, today = date_window(as_of, days)
+    fresh = materialize(category_funnel_rows(spark, tables_dir, as_of, days), "category_funnel")
+    merged = FN.merge_funnel_runs(_stored(spark, tables_dir, "funnel_runs"), fresh, today, start)
+    merged.write.mode("overwrite").parquet(out_path or scratch_path(spark, "funnel_runs"))
+    return fresh
+
+
 def merged_funnel_history(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
                           days: int = 30) -> DataFrame:
     """The stored funnel results with today's fresh category-funnel run
     replacing each refreshed funnel's rows of the lookback period."""
     from eventloom.sources.events import as_date, date_window
     start, today = date_window(as_of, days)
-    fresh = run_category_funnel(spark, tables_dir, as_of, days)
+    fresh = category_funnel_rows(spark, tables_dir, as_of, days)
     return FN.merge_funnel_runs(_stored(spark, tables_dir, "funnel_runs"), fresh, today, start)
 
 
