@@ -83,6 +83,23 @@ def daily_user_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
             .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("user_sketch")))
 
 
+def approx_active_users_by_period(sketches: DataFrame,
+                                  grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
+    """Estimated distinct users per project and period (day, ISO week,
+    month) from stored daily sketches: each period unions its days' sketches
+    (``hll_union_agg``), so weeks and months never rescan events and cost one
+    small row per project-day."""
+    starts = {"day": F.col("date"),
+              "week": F.date_trunc("week", F.col("date")).cast("date"),
+              "month": F.trunc(F.col("date"), "month")}
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), starts[g].alias("period_start")) for g in grains])
+    per_day = sketches.select("project_id", "user_sketch", F.inline(periods))
+    return (per_day.groupBy("project_id", "grain", "period_start")
+            .agg(F.hll_union_agg("user_sketch").alias("_s"))
+            .select("project_id", "grain", "period_start",
+                    F.hll_sketch_estimate("_s").cast("bigint").alias("approx_users")))
+
+
 def live_activity(events: DataFrame, as_of, minutes: int = 5) -> DataFrame:
     """Users and events in [as_of - minutes, as_of], per project with any
     event (0 when the window is empty)."""

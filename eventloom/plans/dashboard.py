@@ -78,6 +78,14 @@ def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataF
     return M.approx_active_users(raw_events(spark, tables_dir))
 
 
+def run_approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per project by day, ISO week and month,
+    merged from daily HLL sketches (written once to the shared folder)."""
+    from eventloom.session import materialize
+    sketches = materialize(M.daily_user_sketches(raw_events(spark, tables_dir)), "daily_user_sketches")
+    return M.approx_active_users_by_period(sketches)
+
+
 def run_live_activity(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF,
                       minutes: int = 5) -> DataFrame:
     """Users and events of the five minutes up to the given moment. Only the

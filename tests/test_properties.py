@@ -73,3 +73,12 @@ def test_event_volume_forecast_matches_numpy(spark, sf_dir):
         want = np.maximum(np.column_stack([np.ones(7), sc(xf)]) @ coef, 0)
         got = out[out.project_id == p].sort_values("date").predicted_value.to_numpy()
         assert np.allclose(got, want, atol=1e-6)
+
+
+def test_approx_active_users_by_period_within_bound(spark, sf_dir):
+    got = {(r.project_id, r.grain, r.period_start): r.approx_users
+           for r in D.run_approx_active_users(spark, sf_dir).collect()}
+    exact = {(r.project_id, r.grain, r.period_start): r["count"] for r in D.run_active_users(spark, sf_dir).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(2, 0.05 * n), k
