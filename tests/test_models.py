@@ -97,3 +97,20 @@ def test_quantile_forecast_laws_and_accuracy(spark):
         mine = [abs(r.p50 - actual[(p, r.forecast_date)]) for r in capped if r.project_id == p]
         naive = [abs(last[p] - actual[(p, r.forecast_date)]) for r in capped if r.project_id == p]
         assert sum(mine) / len(mine) < sum(naive) / len(naive)
+
+
+def test_nightly_snapshot_rows_are_complete_and_consistent(spark, sf_dir, tmp_path):
+    import json
+    rows = PM.run_nightly_churn_snapshot(spark, sf_dir, model_dir=str(tmp_path / "m"),
+                                         out_path=str(tmp_path / "snap")).collect()
+    users = PM.FE.user_features(PM.events_between(spark, sf_dir, None, None), PM.REPORT_AS_OF).count()
+    assert len(rows) == users == len({(r.project_id, r.user_id) for r in rows})
+    for r in rows:
+        p = r.churn_probability
+        assert 0.0 <= p <= 1.0
+        assert r.risk_level == ("high" if p >= 0.7 else "medium" if p >= 0.3 else "low")
+        assert isinstance(json.loads(r.shap_explanation), list)
+        assert json.loads(r.suggestions)
+        assert r.computed_at is not None and str(r.snapshot_date) == "2024-06-30"
+    stored = spark.read.parquet(str(tmp_path / "snap"))
+    assert stored.select("snapshot_date").distinct().count() > 1
