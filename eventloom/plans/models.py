@@ -4,7 +4,6 @@ and the learned revenue forecast. Models are saved under ``model_dir``
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
@@ -198,7 +197,3 @@ def run_quantile_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3
     fc = materialize(ML.quantile_forecast(RV.revenue_features(days), days, horizon), "quantile_forecast")
     capped = FC.cap_forecast(fc, days, horizon, value_cols=("p10", "p50", "p90"), total_col="p50")
     return capped.select("project_id", "forecast_date", "p10", "p50", "p90")
-
-
-def model_run_date() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()

@@ -44,3 +44,12 @@ def test_deduplicated_table_gives_the_same_metrics(spark, sf_dir, tmp_path):
     a = sorted(map(tuple, M.overview(clean, "2024-06-30").collect()))
     b = sorted(map(tuple, M.overview(raw, "2024-06-30").collect()))
     assert a == b
+
+
+def test_trend_matrix_zero_fills_and_drops_exit(spark):
+    from eventloom.operators import metrics as M
+    trends = spark.createDataFrame([(1, "2024-01-01", "a", 3), (1, "2024-01-02", "b", 2), (1, "2024-01-02", "exit", 9)],
+                                   "project_id long, date string, event_name string, count long")
+    rows = {r.date: r for r in M.event_trend_matrix(trends, ["a", "b", "exit"]).collect()}
+    assert rows["2024-01-01"].a == 3 and rows["2024-01-01"].b == 0 and rows["2024-01-02"].b == 2
+    assert "exit" not in M.event_trend_matrix(trends, ["a", "b", "exit"]).columns

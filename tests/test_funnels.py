@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from eventloom.operators import funnels as FN
 from eventloom.plans import funnels as PF
 from tests.conftest import check_against_sql

@@ -4,7 +4,6 @@ compared with a brute-force fit."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from eventloom.operators import taxonomy as TX
 from eventloom.plans import anomalies as PA
