@@ -19,18 +19,31 @@ def all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events_between(spark, tables_dir, None, None)
 
 
+USER_EVENT_COLUMNS = ["event_id", "project_id", "user_id", "event_name", "timestamp", "date", "session_id",
+                      "user_agent"]
+
+
+def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned events' per-user columns, written once to the shared
+    folder. Jobs that read events in several branches (labels, window
+    features, gaps, sessions) scan this narrow table instead of
+    deduplicating the log once per branch."""
+    from eventloom.session import materialize
+    return materialize(all_events(spark, tables_dir).select(*USER_EVENT_COLUMNS), "user_events")
+
+
 def run_user_features(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     return FE.user_features(all_events(spark, tables_dir), as_of)
 
 
 def run_churn_labels(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF, obs_days: int = 30,
                      gap_days: int = 30, min_events: int = 3) -> DataFrame:
-    return FE.churn_labels(all_events(spark, tables_dir), data_end, obs_days, gap_days, min_events)
+    return FE.churn_labels(user_events(spark, tables_dir), data_end, obs_days, gap_days, min_events)
 
 
 def run_churn_training_set(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF, obs_days: int = 30,
                            gap_days: int = 30, min_events: int = 3) -> DataFrame:
-    return FE.churn_training_set(all_events(spark, tables_dir), data_end, obs_days, gap_days, min_events)
+    return FE.churn_training_set(user_events(spark, tables_dir), data_end, obs_days, gap_days, min_events)
 
 
 def run_build_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,12 +132,12 @@ def run_churn_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_user_suggestions(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF) -> DataFrame:
-    return CH.user_suggestions(sequence_tiers(spark, tables_dir), all_events(spark, tables_dir), data_end)
+    return CH.user_suggestions(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end)
 
 
 def run_user_risk_profile(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF,
                           attributions: DataFrame | None = None) -> DataFrame:
-    return CH.user_risk_profile(sequence_tiers(spark, tables_dir), all_events(spark, tables_dir), data_end,
+    return CH.user_risk_profile(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end,
                                 attributions)
 
 
@@ -132,7 +145,7 @@ def risk_snapshot_rows(spark: SparkSession, tables_dir: str, snapshot_date=REPOR
                        attributions: DataFrame | None = None) -> DataFrame:
     from eventloom.sources.events import as_date
     tiers = sequence_tiers(spark, tables_dir)
-    ev = all_events(spark, tables_dir)
+    ev = user_events(spark, tables_dir)
     profiles = CH.user_risk_profile(tiers, ev, snapshot_date, attributions)
     suggestions = CH.user_suggestions(tiers, ev, snapshot_date)
     return CH.risk_snapshot(tiers, profiles, suggestions, as_date(snapshot_date))

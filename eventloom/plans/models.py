@@ -18,6 +18,7 @@ from eventloom.operators import models as ML
 from eventloom.operators import revenue as RV
 from eventloom.operators import sequences as SQ
 from eventloom.operators import splits as SP
+from eventloom.plans.churn import user_events
 from eventloom.plans.common import REPORT_AS_OF, events_between
 from eventloom.session import ensure_utc, materialize, scratch_path
 from eventloom.sources.events import as_date
@@ -35,7 +36,7 @@ def run_train_churn_model(spark: SparkSession, tables_dir: str, data_end=REPORT_
     """Gradient-boosted churn classifier on mature labelled users, trained on
     the oldest 80% by first event; returns the scored test users. The fitted
     pipeline (scaler included) is saved for scoring."""
-    ev = events_between(spark, tables_dir, None, None)
+    ev = user_events(spark, tables_dir)
     training = materialize(FE.churn_training_set(ev, data_end), "churn_training")
     split = materialize(SP.split_by_time(FE.churn_labels(ev, data_end)), "churn_split")
     _, rows = ML.train_churn_model(training, split, _dir(spark, model_dir, "churn_gbt"))
@@ -118,7 +119,7 @@ def write_evaluation_report(spark, tables_dir, rows, labels, data_end, path):
     """Metrics of the sequence model next to the closed-form baseline on the
     same test users: classification metrics, PR-AUC, best threshold,
     calibration, time-fold drift and the model comparison."""
-    ev = events_between(spark, tables_dir, None, None)
+    ev = user_events(spark, tables_dir)
     training = FE.churn_training_set(ev, data_end).select(*USER, "hours_since_last_event", "total_events")
     base = (rows.join(training, USER).select(
         *USER, F.lit("heuristic").alias("model"), "label",
@@ -175,7 +176,7 @@ def run_nightly_churn_snapshot(spark: SparkSession, tables_dir: str, snapshot_da
     calibrated = EV.calibrate(raw.select(*USER, tag, F.lit(None).cast("int").alias("label"), "probability"),
                               holdout=holdout)
     tiers = CH.risk_tiers(calibrated.select(*USER, "model", F.col("calibrated").alias("probability")))
-    ev = events_between(spark, tables_dir, None, None)
+    ev = user_events(spark, tables_dir)
     attributions = ML.sequence_attributions(model, examples, top_users(raw, max_users)).where(
         ~F.col("event").isin(SQ.MASK, SQ.START, SQ.END))
     profiles = CH.user_risk_profile(tiers, ev, snapshot_date, attributions)
