@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import exact_dedup, mixing, near_dedup, sharding
+from eventloom.llm import (
+    decontamination,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    sharding,
+    suffix_tree,
+    toxicity,
+    warc,
+)
 from eventloom.llm import secret_scan as secrets
 from eventloom.sources.tables import read_table
 
 DOCUMENTS, PAGES, BENCHMARK, LABELS = "documents", "pages", "benchmark", "labels"
 SHARDS = 40
+TOXIC = 0.7
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +59,49 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of similar texts that each document belongs to."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, DOCUMENTS)).drop("text_key")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is never learned from."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
+    third = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, LABELS), learn_from=third != 1)
+    return docs.select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"),
+                       toxicity.toxicity_score(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and test item that it holds a copy of."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
+    found = decontamination.find_benchmark_items(docs, read_table(spark, tables_dir, BENCHMARK))
+    return found.select("doc_id", F.inline("matches"))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, DOCUMENTS))
+
+    def count(rank: int):
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS)]
+    exact = F.filter("spans", lambda s: s["rank"] < len(personal_data.KINDS))
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(exact), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the ids is never learned from."""
+    tenth = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    return suffix_tree.score_texts(read_table(spark, tables_dir, DOCUMENTS), tenth)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the web archives say of every page after writing and reading them."""
+    def page(name: str):
+        return F.regexp_extract(name, "^<urn:page:([0-9-]+)>$", 1).try_cast("long")
+
+    return warc.archive_pages(read_table(spark, tables_dir, PAGES)).select(
+        page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
