@@ -4,21 +4,21 @@ One hash pass gives every distinct shingle set a signature: the smallest hash
 per bin, with empty bins filled from bins that a random order picks (optimal
 densification). Documents that agree in a whole band of bins share a bucket.
 In a bucket every member is compared with one centre only, so a group of
-thousands of copies costs thousands of comparisons, not millions. Members that
-the stars leave in another component than their bucket's largest one are then
-compared with the bucket's other components, so a link between two documents
-that both miss the centre is found too. Every link is confirmed on the full
-shingle sets.
+thousands of copies costs thousands of comparisons, not millions. Buckets whose
+members are still in several components then get further stars around other
+centres, until a whole turn finds no new link. Every link is confirmed on the
+full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
@@ -92,20 +92,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .select("a", "b"), "near_links")
 
 
-def _left_over(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different components, one of them outside the bucket's largest."""
+def _next_stars(shared: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """One more star in each bucket that still holds several components.
+
+    Its centre is drawn from the members outside the bucket's largest
+    component, anew for each bucket and turn, and meets the other components.
+    """
     labelled = shared.join(components, "node", "left").select(
         "bucket", "node", "n", F.coalesce("component", "node").alias("component"))
     groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("members"))
     largest = groups.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"),
                                            F.count("*").alias("groups")).where("groups > 1")
     labelled = materialize(labelled.join(largest, "bucket").select(
-        "bucket", "node", "n", "component", (F.col("component") != F.col("top.component")).alias("outside")), "left_over")
-    one = labelled.where("outside").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "component")))
-    return one.join(labelled, "bucket").where(
-        (F.col("component_a") != F.col("component")) & (~F.col("outside") | (F.col("node_a") < F.col("node")))
-        & _sizes_allow(F.col("n_a"), F.col("n"))
-    ).select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+        "bucket", "node", "n", "component", (F.col("component") != F.col("top.component")).alias("outside")), "open_buckets")
+    drawn = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("draw"), F.col("node").alias("node"),
+                     F.col("n").alias("n"), F.col("component").alias("component"))
+    centres = labelled.where("outside").groupBy("bucket").agg(F.min(drawn).alias("centre"))
+    return labelled.join(centres, "bucket").where(
+        (F.col("centre.component") != F.col("component")) & _sizes_allow(F.col("centre.n"), F.col("n"))
+    ).select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,10 +148,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         _sizes_allow(F.col("n"), F.col("n_centre"))).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     links = _confirmed(stars, bodies)
     components = connected_components(links)
-    rest = _confirmed(_left_over(shared, components).join(stars, ["a", "b"], "left_anti"), bodies)
-    if not rest.isEmpty():
+    for turn in count():
+        more = _confirmed(_next_stars(shared, components, turn), bodies)
+        if more.isEmpty():
+            break
         components = connected_components(
-            components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
+            components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
