@@ -146,6 +146,6 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
         of, weights = _known_features(model.characters, model.weights), model.weights
         for batch in texts:
             logits = np.array([model.intercept + sum(weights[f] for f in sorted(of(t))) for t in batch], float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -700, 700))))
+            yield pd.Series(np.exp(-np.logaddexp(0, -logits)))
 
     return score(text)

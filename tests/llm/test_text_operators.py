@@ -95,12 +95,21 @@ def test_personal_data_matches_the_plain_patterns(spark, empty):
              "+1 (201) 555-0100 or +12", "a.b@" + "c." * 9000 + "d"]
     found = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string"))
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in found.collect()}
-    assert got[0] == got[1] == []
-    assert got[2] == [(0, 2, 8), (0, 8, 15)]
-    assert got[3] == [(1, 0, 7), (1, 22, 31)]
-    assert got[4] == [(2, 5, 24)]
-    assert [s for s in got[5] if s[0] == 3] == [(3, 0, 17)]
-    assert got[6] == [(0, 0, len(texts[6]))]
+
+    def digits(value):
+        return [int(c) for c in value if c in "0123456789"]
+
+    def luhn(value):
+        return sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(digits(value)))) % 10 == 0
+
+    plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) <= 255),
+             (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(v)),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15)]
+    for i, text in enumerate(texts):
+        want = [(rank, m.start(), m.end()) for rank, (p, ok) in enumerate(plain) for m in re.finditer(p, text or "") if ok(m[0])]
+        assert [s for s in got[i] if s[0] < 4] == want
+    assert len(got[2]) == len(got[3]) == 2 and len(got[4]) == len(got[6]) == 1
     assert personal_data.find_personal_data(empty).count() == 0
 
 
