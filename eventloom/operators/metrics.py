@@ -41,13 +41,16 @@ def event_trends(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def event_trend_matrix(trends: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One zero-filled column per given event name (``exit`` left out), for
-    the trend chart."""
-    keep = [n for n in names if n != "exit"]
-    return (trends.where(F.col("event_name").isin(keep))
-            .groupBy("project_id", "date").pivot("event_name", keep).sum("count")
-            .fillna(0))
+def event_trend_matrix(trends: DataFrame) -> DataFrame:
+    """The trend chart's table: per project and date a count for every event
+    name that the project has on any of the dates, 0 where the date has none.
+    ``exit`` and missing names get no entry; dates with only those keep a row."""
+    charted = F.when(F.col("event_name") != "exit", F.struct("event_name", "count"))
+    days = trends.groupBy("project_id", "date").agg(F.map_from_entries(F.collect_list(charted)).alias("found"))
+    names = trends.groupBy("project_id").agg(F.sort_array(F.collect_set(charted["event_name"])).alias("names"))
+    counts = F.map_from_arrays("names", F.transform("names", lambda name: F.coalesce(F.col("found")[name], F.lit(0))))
+    same = days["project_id"].eqNullSafe(names["project_id"])
+    return days.join(names, same).select(days["project_id"], "date", counts.alias("counts"))
 
 
 def active_users(events: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:

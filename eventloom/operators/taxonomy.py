@@ -1,29 +1,25 @@
-"""Event taxonomy: keyword categorisation, detection of unmapped names, and
-user edits to the stored mappings."""
+"""Event taxonomy: categories guessed from event names, detection of unmapped
+names, and user edits to the stored mappings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Category keyword lists, in declaration order (earlier categories win ties).
-CATEGORY_KEYWORDS = [
-    ("authentication", ["login", "signup", "register", "logout", "auth", "authenticate", "verify",
-                        "password", "reset"]),
-    ("discovery", ["view", "browse", "search", "explore", "find", "discover", "visit", "land",
-                   "impression", "category"]),
-    ("engagement", ["click", "tap", "scroll", "share", "comment", "like", "rate", "review",
-                    "download", "play", "watch", "read", "submit", "wishlist", "favourite",
-                    "favorite", "filter"]),
-    ("purchase_intent", ["cart", "bag", "wishlist", "favorite", "save", "compare", "add", "intent",
-                         "buy_now", "buy"]),
-    ("checkout", ["checkout", "payment", "billing", "shipping", "address", "delivery", "pay"]),
-    ("conversion", ["purchase", "buy", "order", "success", "complete", "confirm", "thank",
-                    "subscribe", "upgrade", "paid"]),
-    ("exit", ["exit", "close", "tab", "browser", "window", "session_end", "end", "leave", "unload"]),
-    ("support", ["support", "help", "contact", "refund", "cancel", "complaint", "feedback", "faq",
-                 "ticket"]),
-]
+# How the words that speak for a category begin; on ties the first category wins.
+CATEGORY_STEMS = {
+    "conversion": ["purchas", "bought", "buy", "order", "subscri", "upgrad", "invoice", "renew"],
+    "checkout": ["checkout", "payment", "billing", "shipping", "card"],
+    "purchase_intent": ["cart", "basket", "wish", "coupon", "trial", "pricing"],
+    "discovery": ["page", "view", "search", "brows", "screen", "catalog"],
+    "engagement": ["click", "video", "play", "share", "feature", "upload", "export", "invit", "onboard", "survey"],
+    "authentication": ["login", "logout", "sign", "regist", "passw", "account"],
+    "support": ["help", "support", "contact", "refund", "cancel", "error", "ticket"],
+    "exit": ["exit", "leave", "quit", "close", "uninstall", "abandon"],
+}
+# Words that say how a step went or only link others, not what the step is about.
+SILENT_WORDS = ["a", "add", "added", "complete", "completed", "failed", "from", "in", "issued", "now", "of", "opened",
+                "out", "performed", "remove", "removed", "sent", "shown", "started", "the", "to", "up"]
 
 # Categories whose events take part in funnels.
 FUNNEL_CATEGORIES = ["discovery", "engagement", "purchase_intent", "conversion"]
@@ -31,52 +27,37 @@ FUNNEL_CATEGORIES = ["discovery", "engagement", "purchase_intent", "conversion"]
 AUTO_MAP_CONFIDENCE = 0.7
 
 
-def keyword_table(spark: SparkSession) -> DataFrame:
-    """(category, cat_order, keyword) -- 75 fixed rows."""
-    rows = [(cat, i, kw) for i, (cat, kws) in enumerate(CATEGORY_KEYWORDS) for kw in kws]
-    return spark.createDataFrame(rows, "category string, cat_order int, keyword string")
+def _letters(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word))
+
+
+def _beginning(words: str, stems: list[str]) -> Column:
+    """The words that begin with one of the stems."""
+    pattern = "^(" + "|".join(stems) + ")"
+    return F.filter(words, lambda word: word.rlike(pattern))
 
 
 def categorize_events(names: DataFrame) -> DataFrame:
-    """Scores each distinct (project_id, event_name) against the category
-    keywords.
-
-    The name is lower-cased, ``_`` and ``-`` become spaces and it is split
-    into words. Each word x keyword pair scores 1 if one is a prefix of the
-    other, else 0.5 if both are longer than 3 characters and the Jaccard
-    index of their character sets is over 0.6. The best category wins (the
-    first declared on ties); confidence = min(score / words, 1) to 2 dp.
-
-    The keyword table has a fixed size (75 rows), so the word x keyword
-    product is a broadcast nested loop whose cost grows only with the number
-    of distinct names.
+    """The category that explains most of each distinct (project_id, event_name).
+
+    A name is split into words at capitals and at all but letters and digits.
+    ``confidence`` is the share of its letters, silent words aside, in words
+    that begin with a stem of the category. Names without such a word, null
+    ones too, are ``unknown`` with confidence 0.
     """
-    spark = names.sparkSession
-    kw = F.broadcast(keyword_table(spark))
-    cleaned = F.regexp_replace(F.lower(F.col("event_name")), "[_-]", " ")
-    words = F.filter(F.split(F.trim(cleaned), r"\s+"), lambda w: w != "")
-    named = names.select("project_id", "event_name").distinct().withColumn("_words", words)
-    exploded = named.select("project_id", "event_name", F.size("_words").alias("n_words"),
-                            F.explode("_words").alias("word"))
-    pairs = exploded.crossJoin(kw)
-    word, k = F.col("word"), F.col("keyword")
-    wset, kset = F.array_distinct(F.split(word, "")), F.array_distinct(F.split(k, ""))
-    jaccard = F.size(F.array_intersect(wset, kset)) / F.greatest(F.size(F.array_union(wset, kset)), F.lit(1))
-    score = (F.when((word == k) | word.startswith(k) | k.startswith(word), 1.0)
-             .when((F.length(word) > 3) & (F.length(k) > 3) & (jaccard > 0.6), 0.5)
-             .otherwise(0.0))
-    per_cat = (pairs.withColumn("_s", score)
-               .groupBy("project_id", "event_name", "n_words", "category", "cat_order")
-               .agg(F.sum("_s").alias("score")))
-    best = per_cat.where(F.col("score") > 0).groupBy("project_id", "event_name", "n_words").agg(
-        F.min_by(F.struct("category", "score"), F.struct(-F.col("score"), F.col("cat_order"))).alias("b"))
-    scored = named.select("project_id", "event_name", F.size("_words").alias("n_words")).join(
-        best.drop("n_words"), ["project_id", "event_name"], "left")
-    ratio = F.col("b.score") / F.greatest(F.col("n_words"), F.lit(1))
-    conf = F.when(F.col("b").isNotNull(), F.bround(F.least(ratio, F.lit(1.0)), 2))
-    return scored.select("project_id", "event_name",
-                         F.coalesce(F.col("b.category"), F.lit("unknown")).alias("category"),
-                         F.coalesce(conf, F.lit(0.0)).alias("confidence"))
+    spaced = F.lower(F.regexp_replace("event_name", r"(\p{Ll})(\p{Lu})", "$1 $2"))
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: (word != "") & ~word.isin(SILENT_WORDS))
+    named = names.select("project_id", "event_name").distinct().withColumn("words", words)
+    explained = [
+        F.struct(_letters(_beginning("words", stems)).alias("letters"), F.lit(-place).alias("place"),
+                 F.lit(category).alias("category"))
+        for place, (category, stems) in enumerate(CATEGORY_STEMS.items())]
+    best = named.withColumn("best", F.greatest(*explained))
+    known = F.col("best.letters") > 0
+    return best.select(
+        "project_id", "event_name",
+        F.when(known, F.col("best.category")).otherwise("unknown").alias("category"),
+        F.when(known, F.round(F.col("best.letters") / _letters(F.col("words")), 2)).otherwise(0.0).alias("confidence"))
 
 
 def detect_mappings(events: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -99,6 +80,14 @@ def detect_mappings(events: DataFrame, mappings: DataFrame) -> DataFrame:
         confident.alias("is_auto_detected"))
 
 
+def with_guesses(mappings: DataFrame, detected: DataFrame) -> DataFrame:
+    """The stored mappings and the confident guesses among ``detected``, as new auto-detected ones."""
+    guesses = detected.where("is_auto_detected").select(
+        "project_id", "event_name", "category", "used_in_funnel", "is_auto_detected",
+        F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
+    return mappings.unionByName(guesses, allowMissingColumns=True)
+
+
 def apply_mapping_edits(mappings: DataFrame, edits: DataFrame) -> DataFrame:
     """Applies user edits per (project_id, event_name) in (edited_at, edit_id)
     order. Edits without a category change nothing; the last applied edit

@@ -11,7 +11,7 @@ from eventloom.operators import features as FE
 from eventloom.operators import sequences as SQ
 from eventloom.operators import splits as SP
 from eventloom.plans.common import REPORT_AS_OF, events_between
-from eventloom.session import ensure_utc
+from eventloom.session import ensure_utc, materialize
 from eventloom.sources.tables import read_table
 
 
@@ -28,7 +28,6 @@ def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder. Jobs that read events in several branches (labels, window
     features, gaps, sessions) scan this narrow table instead of
     deduplicating the log once per branch."""
-    from eventloom.session import materialize
     return materialize(all_events(spark, tables_dir).select(*USER_EVENT_COLUMNS), "user_events")
 
 
@@ -54,7 +53,6 @@ def sequence_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     """Cleaned events (clustered by user and day) and vocabularies, written
     once to the shared folder: both the vocabulary and the token positions
     read them, so the event log is deduplicated once, not per consumer."""
-    from eventloom.session import materialize
     ev = materialize(events_between(spark, tables_dir, None, None, by_user_day=True).select(
         "event_id", "project_id", "user_id", "event_name", "timestamp", "date", "session_id", "device",
         "browser", "language", "url"), "sequence_events")
@@ -135,10 +133,20 @@ def run_user_suggestions(spark: SparkSession, tables_dir: str, data_end=REPORT_A
     return CH.user_suggestions(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end)
 
 
+def _attributed(spark: SparkSession, tables_dir: str, attributions: DataFrame | None) -> DataFrame:
+    """Attributions of real events: the given ones, else those of a newly trained sequence model."""
+    from eventloom.operators.sequences import END, MASK, START
+    from eventloom.plans.models import run_event_attributions
+    if attributions is None:
+        attributions = materialize(run_event_attributions(spark, tables_dir), "event_attributions")
+    return attributions.where(~F.col("event").isin(MASK, START, END))
+
+
 def run_user_risk_profile(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF,
                           attributions: DataFrame | None = None) -> DataFrame:
+    """Risk profile of every user that the sequence model scored."""
     return CH.user_risk_profile(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end,
-                                attributions)
+                                _attributed(spark, tables_dir, attributions))
 
 
 def risk_snapshot_rows(spark: SparkSession, tables_dir: str, snapshot_date=REPORT_AS_OF,
@@ -146,7 +154,7 @@ def risk_snapshot_rows(spark: SparkSession, tables_dir: str, snapshot_date=REPOR
     from eventloom.sources.events import as_date
     tiers = sequence_tiers(spark, tables_dir)
     ev = user_events(spark, tables_dir)
-    profiles = CH.user_risk_profile(tiers, ev, snapshot_date, attributions)
+    profiles = CH.user_risk_profile(tiers, ev, snapshot_date, _attributed(spark, tables_dir, attributions))
     suggestions = CH.user_suggestions(tiers, ev, snapshot_date)
     return CH.risk_snapshot(tiers, profiles, suggestions, as_date(snapshot_date))
 
@@ -154,23 +162,26 @@ def risk_snapshot_rows(spark: SparkSession, tables_dir: str, snapshot_date=REPOR
 def write_snapshot(rows: DataFrame, path: str) -> None:
     """Stamps ``computed_at`` and overwrites only the snapshot dates present
     in ``rows`` (dynamic partition overwrite by ``snapshot_date``)."""
-    rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (rows.withColumn("computed_at", F.current_timestamp())
-     .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path))
 
 
 def run_risk_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=REPORT_AS_OF,
-                      out_path: str | None = None) -> DataFrame:
+                      out_path: str | None = None, attributions: DataFrame | None = None) -> DataFrame:
     """Builds the snapshot rows, writes them over the same snapshot date only
     (stamped with ``computed_at``) and returns them."""
     from eventloom.session import scratch_path
     from eventloom.sources.events import as_date
-    rows = risk_snapshot_rows(spark, tables_dir, snapshot_date)
+    rows = risk_snapshot_rows(spark, tables_dir, snapshot_date, attributions)
     path = out_path or scratch_path(spark, "risk_snapshots")
     write_snapshot(rows, path)
     return (spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(as_date(snapshot_date)))
             .select(*rows.columns))
 
 
-def run_latest_risk(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
-    return CH.latest_risk(_table(spark, tables_dir, "risk_snapshots"), k)
+def run_latest_risk(spark: SparkSession, tables_dir: str, k: int = 500, user_id: str | None = None) -> DataFrame:
+    """Each project's ``k`` riskiest users in its newest snapshot, or the one user with ``user_id``."""
+    snapshots = _table(spark, tables_dir, "risk_snapshots")
+    if user_id is None:
+        return CH.latest_risk(snapshots, k)
+    return CH.latest_risk(snapshots.where(F.col("user_id") == user_id), k)

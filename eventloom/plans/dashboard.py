@@ -70,6 +70,11 @@ def run_event_trends(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
     return M.event_trends(events_last(spark, tables_dir, as_of, days))
 
 
+def run_event_trend_matrix(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 7) -> DataFrame:
+    """Zero-filled event counts per project and date, for the trend chart."""
+    return M.event_trend_matrix(run_event_trends(spark, tables_dir, as_of, days))
+
+
 def run_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.active_users(raw_events(spark, tables_dir))
 

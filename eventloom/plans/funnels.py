@@ -81,9 +81,14 @@ def run_apply_mapping_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _stored(spark, tables_dir, "mapping_edits"))
 
 
-def run_detect_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyword-scored taxonomy rows for event names that have no mapping."""
+def run_detect_mappings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Guessed taxonomy rows for event names that have no mapping. Writes a
+    new mappings table with the stored mappings and the confident guesses."""
     from eventloom.operators import taxonomy as TX
     from eventloom.plans.dashboard import raw_events
-    return TX.detect_mappings(raw_events(spark, tables_dir),
-                              _stored(spark, tables_dir, "event_mappings"))
+    from eventloom.session import materialize, scratch_path
+    mappings = _stored(spark, tables_dir, "event_mappings")
+    detected = materialize(TX.detect_mappings(raw_events(spark, tables_dir), mappings), "detected_mappings")
+    TX.with_guesses(mappings, detected).write.mode("overwrite").parquet(
+        out_path or scratch_path(spark, "event_mappings"))
+    return detected

@@ -8,6 +8,15 @@ from eventloom.plans import churn as PC
 from eventloom.plans import quality as PQ
 from tests.conftest import check_against_sql
 
+
+def _without_attributions(job):
+    """The job without trained attributions, which SQL cannot state."""
+    def run(spark, tables_dir):
+        none = spark.createDataFrame([], "project_id long, user_id string, position int, event string, value double")
+        return job(spark, tables_dir, attributions=none)
+    return run
+
+
 CASES = [
     ("user_features", PC.run_user_features),
     ("baseline_scores", PC.run_baseline_scores),
@@ -26,8 +35,8 @@ CASES = [
     ("churn_projection", PC.run_churn_projection),
     ("churn_recommendations", PC.run_churn_recommendations),
     ("user_suggestions", PC.run_user_suggestions),
-    ("user_risk_profile", PC.run_user_risk_profile),
-    ("risk_snapshot", PC.run_risk_snapshot),
+    ("user_risk_profile", _without_attributions(PC.run_user_risk_profile)),
+    ("risk_snapshot", _without_attributions(PC.run_risk_snapshot)),
     ("latest_risk", PC.run_latest_risk),
     ("minmax_scale", PQ.run_minmax_scale),
     ("validate_table", PQ.run_validate_table),

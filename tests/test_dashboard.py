@@ -8,6 +8,7 @@ CASES = [
     ("dedup_event_log", D.run_dedup_event_log),
     ("overview", D.run_overview),
     ("event_trends", D.run_event_trends),
+    ("event_trend_matrix", D.run_event_trend_matrix),
     ("active_users", D.run_active_users),
     ("live_activity", D.run_live_activity),
     ("retention", D.run_retention),
@@ -50,6 +51,26 @@ def test_trend_matrix_zero_fills_and_drops_exit(spark):
     from eventloom.operators import metrics as M
     trends = spark.createDataFrame([(1, "2024-01-01", "a", 3), (1, "2024-01-02", "b", 2), (1, "2024-01-02", "exit", 9)],
                                    "project_id long, date string, event_name string, count long")
-    rows = {r.date: r for r in M.event_trend_matrix(trends, ["a", "b", "exit"]).collect()}
-    assert rows["2024-01-01"].a == 3 and rows["2024-01-01"].b == 0 and rows["2024-01-02"].b == 2
-    assert "exit" not in M.event_trend_matrix(trends, ["a", "b", "exit"]).columns
+    rows = {r.date: r.counts for r in M.event_trend_matrix(trends).collect()}
+    assert rows == {"2024-01-01": {"a": 3, "b": 0}, "2024-01-02": {"a": 0, "b": 2}}
+
+
+def test_trend_matrix_keeps_days_with_only_exits(spark):
+    from eventloom.operators import metrics as M
+    trends = spark.createDataFrame([(1, "2024-01-01", "exit", 3)], "project_id long, date string, event_name string, count long")
+    assert [r.counts for r in M.event_trend_matrix(trends).collect()] == [{}]
+
+
+def test_date_partitions_are_pruned(spark, tmp_path, capsys):
+    import datetime as dt
+    from eventloom.sources import events as E
+    log = spark.createDataFrame([("e", 1, "u", "n", "{}", dt.datetime(2024, 1, d), dt.datetime(2024, 1, d)) for d in (1, 2, 3)],
+                                "event_id string, project_id long, user_id string, event_name string, properties string, "
+                                "timestamp timestamp, created_at timestamp")
+    E.write_events(log, str(tmp_path / "events"))
+    day = dt.date(2024, 1, 2)
+    pruned = E.clean_events(spark.read.parquet(str(tmp_path / "events")), day, day, deduplicated=True)
+    assert pruned.count() == 1
+    pruned.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "Exchange" not in plan

@@ -22,15 +22,21 @@ def test_approx_daily_users_within_bound(spark, sf_dir):
         assert abs(got[(p, d)] - n) <= max(2, 0.05 * n)
 
 
-def test_keyword_categories_examples(spark):
-    names = spark.createDataFrame([(1, "purchase"), (1, "pageview"), (1, "$pageview"), (1, "add_to_cart"),
-                                   (1, "search"), (1, "  Login  ")], "project_id long, event_name string")
-    out = {r.event_name: (r.category, r.confidence) for r in TX.categorize_events(names).collect()}
-    assert out["purchase"] == ("conversion", 1.0)
-    assert out["pageview"] == ("unknown", 0.0) and out["$pageview"] == ("unknown", 0.0)
-    assert out["add_to_cart"] == ("purchase_intent", 0.67)
-    assert out["search"] == ("discovery", 1.0)
-    assert out["  Login  "] == ("authentication", 1.0)
+def test_categories_explain_the_words_of_a_name(spark):
+    names = ["purchase", "$pageview", "add_to_cart", "CheckoutComplete", "  Login  ", "plan_upgraded", "to", "", None]
+    rows = spark.createDataFrame([(1, n) for n in names], "project_id long, event_name string")
+    out = {r.event_name: (r.category, r.confidence) for r in TX.categorize_events(rows).collect()}
+    assert out == {"purchase": ("conversion", 1.0), "$pageview": ("discovery", 1.0), "add_to_cart": ("purchase_intent", 1.0),
+                   "CheckoutComplete": ("checkout", 1.0), "  Login  ": ("authentication", 1.0),
+                   "plan_upgraded": ("conversion", 0.67), "to": ("unknown", 0.0), "": ("unknown", 0.0), None: ("unknown", 0.0)}
+
+
+def test_confident_guesses_are_stored(spark, sf_dir, tmp_path):
+    found = PF.run_detect_mappings(spark, sf_dir, out_path=str(tmp_path / "mappings"))
+    stored = spark.read.parquet(f"{sf_dir}/event_mappings.parquet")
+    table = spark.read.parquet(str(tmp_path / "mappings"))
+    assert table.columns == stored.columns
+    assert table.count() == stored.count() + found.where("status = 'auto_mapped'").count()
 
 
 def test_detect_mappings_only_unmapped_names(spark, sf_dir):
