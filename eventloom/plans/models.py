@@ -22,7 +22,7 @@ from eventloom.plans.churn import user_events
 from eventloom.plans.common import REPORT_AS_OF, events_between
 from eventloom.session import ensure_utc, materialize, scratch_path
 from eventloom.sources.events import as_date
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import path_exists, read_table
 
 USER = ["project_id", "user_id"]
 
@@ -68,7 +68,7 @@ def run_score_users(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, mo
     """Scores every user with the saved churn model (training it first when
     ``model_dir`` holds none) and writes the scores as Parquet."""
     path = _dir(spark, model_dir, "churn_gbt")
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         run_train_churn_model(spark, tables_dir, as_of, os.path.dirname(path)).count()
     model = PipelineModel.load(path)
     users = FE.user_features(events_between(spark, tables_dir, None, None), as_of)
@@ -90,7 +90,7 @@ def sequence_training(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_O
     labels = materialize(FE.churn_labels(ev, data_end).where("label_mature"), "sequence_labels")
     vocab = materialize(SQ.build_vocabularies(ev), "sequence_vocab")
     examples = materialize(ML.sequence_examples(_observation_sequences(ev, labels, vocab, max_len), vocab).join(
-        labels.select(*USER, F.col("churned").cast("double").alias("label")), USER), "sequence_examples")
+        labels.select(*USER, "first_ts", F.col("churned").cast("double").alias("label")), USER), "sequence_examples")
     split = materialize(SP.split_stratified_by_time(labels), "sequence_split")
     base = model_dir or scratch_path(spark, "models")
     model, test, holdout = ML.train_sequence_model(examples, split, path=os.path.join(base, "sequence_lr"))
@@ -136,11 +136,16 @@ def write_evaluation_report(spark, tables_dir, rows, labels, data_end, path):
     EV.cv_drift(folds).write.mode("overwrite").parquet(os.path.join(path, "cv_drift"))
 
 
-def serving_scores(spark: SparkSession, tables_dir: str, model, vocab, max_len: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Raw sequence-model probabilities for every user from the first
-    ``max_len`` tokens of the whole history; also the examples."""
+def serving_scores(spark: SparkSession, tables_dir: str, model, vocab, max_len: int = 200,
+                   days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Raw sequence-model probabilities for every user from the newest
+    ``max_len`` tokens of the ``days`` days up to their last event, a window
+    as long as those the model learned from; also the examples."""
     ev = events_between(spark, tables_dir, None, None)
-    examples = materialize(ML.sequence_examples(SQ.pad_sequences(ev, vocab, max_len), vocab), "serving_examples")
+    last = ev.groupBy(*USER).agg(F.max("timestamp").alias("last"))
+    recent = ev.join(last, USER).where(F.col("timestamp") > F.col("last") - F.expr(f"INTERVAL {days} DAYS")).drop("last")
+    examples = materialize(ML.sequence_examples(SQ.pad_sequences(recent, vocab, max_len, newest=True), vocab),
+                           "serving_examples")
     scored = model.transform(examples.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
     return scored.select(*USER, ML._positive_probability().alias("probability")), examples
 
@@ -163,7 +168,7 @@ def run_nightly_churn_snapshot(spark: SparkSession, tables_dir: str, snapshot_da
                                max_users: int = 500, model_dir: str | None = None,
                                out_path: str | None = None) -> DataFrame:
     """The nightly churn job: train (or refresh) the sequence model, score
-    every user from their first 100 tokens, calibrate, tier, attribute the
+    every user from their newest tokens, calibrate, tier, attribute the
     highest-risk users' events, build suggestions and profiles, and store the
     snapshot -- replacing only the stored rows of the same snapshot date --
     beside the earlier stored snapshots. Returns the new snapshot rows."""
