@@ -47,6 +47,24 @@ def test_sequence_model_quality_and_calibration(spark, sf_dir, tmp_path):
     assert _brier(cal) <= _brier(test) + 1e-9
 
 
+def test_newest_tokens_are_kept(spark):
+    import datetime as dt
+    from eventloom.operators import sequences as SQ
+    rows = [(f"e{i}", 1, "u", dt.datetime(2024, 1, 1, 0, i), dt.date(2024, 1, 1), "s", "old" if i < 9 else "new", "", "", "", "")
+            for i in range(10)]
+    events = spark.createDataFrame(rows, "event_id string, project_id long, user_id string, timestamp timestamp, date date, "
+                                         "session_id string, event_name string, device string, browser string, language string, url string")
+    vocab = SQ.build_vocabularies(events)
+    names = {r.id: r.value for r in vocab.where("field = 'event'").collect()}
+    def kept(newest):
+        row = SQ.pad_sequences(events, vocab, 5, newest=newest).first()
+        assert row.length == 5
+        return [names[t.event] for t in row.tokens]
+    # the history opens with its own start marker, then its first session with an end and a start
+    assert kept(False) == ["[START]", "[END]", "[START]", "old", "old"]
+    assert kept(True) == ["old", "old", "old", "new", "[END]"]
+
+
 def test_attributions_sum_to_logit_difference(spark, sf_dir, tmp_path):
     model, vocab, *_ = PM.sequence_training(spark, sf_dir, model_dir=str(tmp_path))
     scores, examples = PM.serving_scores(spark, sf_dir, model, vocab)
