@@ -87,3 +87,12 @@ def test_approx_active_users_by_period_within_bound(spark, sf_dir):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= max(2, 0.05 * n), k
+
+
+def test_models_without_labels_keep_their_scores(spark):
+    from eventloom.operators.evaluation import calibrate
+    rows = [(1, "a", "fitted", 0.2, 0), (1, "b", "fitted", 0.8, 1), (1, "a", "new", 0.3, None), (1, "a", None, 0.4, None)]
+    scored = spark.createDataFrame(rows, "project_id long, user_id string, model string, probability double, label int")
+    out = {(r.model, r.user_id): round(r.calibrated, 6) for r in calibrate(scored).collect()}
+    assert out == {("fitted", "a"): 0.0, ("fitted", "b"): 1.0, ("new", "a"): 0.3, (None, "a"): 0.4}
+    assert calibrate(scored.where("label IS NULL")).count() == 2
