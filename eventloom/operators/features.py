@@ -57,21 +57,33 @@ def user_features(events: DataFrame, as_of) -> DataFrame:
     return _user_aggregates(events, ts_literal(as_of), ("purchase", "buy", "order"))
 
 
+def _user_days(events: DataFrame) -> DataFrame:
+    """Events, first and last moment per user and active day."""
+    return events.groupBy(*USER, "date").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_f"), F.max("timestamp").alias("_l"))
+
+
 def churn_labels(events: DataFrame, data_end, obs_days: int = 30, gap_days: int = 30,
                  min_events: int = 3) -> DataFrame:
     """Churn label per user: observation = [first event, + obs_days]; churned
     when no event falls in (obs_end, obs_end + gap_days]; users with under
     ``min_events`` observed events are left out; ``label_mature`` tells
     whether the gap period has ended by ``data_end``."""
-    first = events.groupBy(*USER).agg(F.min("timestamp").alias("first_ts"))
     obs = F.expr(f"INTERVAL {int(obs_days)} DAYS")
     gap = F.expr(f"INTERVAL {int(gap_days)} DAYS")
-    first = first.withColumn("obs_end", F.col("first_ts") + obs)
-    joined = events.select(*USER, "timestamp").join(first, USER)
-    agg = joined.groupBy(*USER, "first_ts", "obs_end").agg(
-        F.count_if(F.col("timestamp") <= F.col("obs_end")).alias("obs_events"),
-        F.count_if((F.col("timestamp") > F.col("obs_end"))
-                   & (F.col("timestamp") <= F.col("obs_end") + gap)).alias("_later"))
+    dated = events.select(*USER, "timestamp", F.to_date("timestamp").alias("date"))
+    days = _user_days(dated)
+    first = days.groupBy(*USER).agg(F.min("_f").alias("first_ts")).withColumn("obs_end", F.col("first_ts") + obs)
+    days = days.join(first, USER)
+    # Only a day that the window's end cuts in two is counted event by event.
+    cut = days.where((F.col("_f") <= F.col("obs_end")) & (F.col("_l") > F.col("obs_end")))
+    before_cut = dated.join(cut.select(*USER, "date", "obs_end"), [*USER, "date"]).where(
+        F.col("timestamp") <= F.col("obs_end")).groupBy(*USER).agg(F.count(F.lit(1)).alias("_cut"))
+    later = (F.col("_l") > F.col("obs_end")) & (F.col("_f") <= F.col("obs_end") + gap) & F.lit(gap_days > 0)
+    agg = days.groupBy(*USER, "first_ts", "obs_end").agg(
+        F.sum(F.when(F.col("_l") <= F.col("obs_end"), F.col("_n")).otherwise(0)).alias("_whole"),
+        F.count_if(later).alias("_later"))
+    agg = agg.join(before_cut, USER, "left").withColumn("obs_events", F.col("_whole") + F.coalesce("_cut", F.lit(0)))
     return agg.where(F.col("obs_events") >= min_events).select(
         *USER, "first_ts", "obs_end", "obs_events",
         (F.col("_later") == 0).cast("int").alias("churned"),
@@ -82,7 +94,7 @@ def _return_gaps(events: DataFrame, days: int = 30) -> DataFrame:
     """Per user: whether two consecutive events are ``days`` or more apart.
     Gaps inside one UTC day are shorter than a day, so only gaps between
     consecutive active days are checked, on a per-user-day table."""
-    per_day = events.groupBy(*USER, "date").agg(F.min("timestamp").alias("_f"), F.max("timestamp").alias("_l"))
+    per_day = _user_days(events)
     w = Window.partitionBy(*USER).orderBy("date")
     gap = F.unix_micros("_f") - F.unix_micros(F.lag("_l").over(w))
     per_day = per_day.withColumn("_gap", gap)
@@ -99,7 +111,9 @@ def churn_training_set(events: DataFrame, data_end, obs_days: int = 30, gap_days
     in hours, events per session and ``has_returned`` (any 30-day gap over all
     history; for analysis, not for models)."""
     labels = churn_labels(events, data_end, obs_days, gap_days, min_events)
-    inside = (events.join(labels.select(*USER, "obs_end"), USER)
+    # Joined by user and day, so that the events of a very active user are spread over its days.
+    observed = _user_days(events).join(labels.select(*USER, "obs_end"), USER).where(F.col("_f") <= F.col("obs_end"))
+    inside = (events.join(observed.select(*USER, "date", "obs_end"), [*USER, "date"])
               .where(F.col("timestamp") <= F.col("obs_end")))
     lname = F.lower(F.col("event_name"))
     hour = F.hour("timestamp")

@@ -24,7 +24,9 @@ def events_between(spark: SparkSession, tables_dir: str, start: dt.date | None,
     return E.clean_events(read_table(spark, tables_dir, EVENT_LOG), start, end, by_user_day=by_user_day)
 
 
-def events_last(spark: SparkSession, tables_dir: str, as_of, days: int | None) -> DataFrame:
-    """Events of the last ``days`` days up to ``as_of`` (both ends included)."""
-    start, end = E.date_window(as_of, days)
-    return events_between(spark, tables_dir, start, end)
+def events_last(spark: SparkSession, tables_dir: str, as_of, days: int | None, start=None, end=None) -> DataFrame:
+    """Events of the last ``days`` days up to ``as_of``, or of the dates from
+    ``start`` to ``end`` where either is given (both ends included)."""
+    if start is None and end is None:
+        start, end = E.date_window(as_of, days)
+    return events_between(spark, tables_dir, *(None if day is None else E.as_date(day) for day in (start, end)))

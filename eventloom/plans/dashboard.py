@@ -66,8 +66,9 @@ def run_overview(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> Da
 
 
 def run_event_trends(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,
-                     days: int = 7) -> DataFrame:
-    return M.event_trends(events_last(spark, tables_dir, as_of, days))
+                     days: int = 7, start=None, end=None) -> DataFrame:
+    """Event counts of the last ``days`` days, or of the dates from ``start`` to ``end``."""
+    return M.event_trends(events_last(spark, tables_dir, as_of, days, start, end))
 
 
 def run_event_trend_matrix(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 7) -> DataFrame:
@@ -121,8 +122,9 @@ def run_retention_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFra
 
 
 def run_top_pages(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 7,
-                  k: int = 20) -> DataFrame:
-    return M.top_pages(events_last(spark, tables_dir, as_of, days), k)
+                  k: int = 20, start=None, end=None) -> DataFrame:
+    """Most viewed pages of the last ``days`` days, or of the dates from ``start`` to ``end``."""
+    return M.top_pages(events_last(spark, tables_dir, as_of, days, start, end), k)
 
 
 def run_country_breakdown(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,

@@ -124,3 +124,29 @@ def test_pr_auc_perfect_ranking(spark):
     df = spark.createDataFrame(rows, "project_id long, user_id string, model string, label int, probability double")
     assert EV.pr_auc(df).first().pr_auc == pytest.approx(1.0)
     assert EV.classification_metrics(df).first().roc_auc == pytest.approx(1.0)
+
+
+def test_running_totals_equal_a_plain_loop(spark):
+    from eventloom.operators.ranking import totals_before
+    rows = [(g, k / 7, k % 5) for g in (1, 2) for k in range(150 * g)] + [(1, None, 4)]
+    df = spark.createDataFrame(rows, "g int, k double, n long").repartition(5)
+    for descending in (False, True):
+        expected = {}
+        for g in (1, 2):
+            total = 0
+            for _, k, n in sorted((r for r in rows if r[0] == g), reverse=descending,
+                                  key=lambda r: float("-inf") if r[1] is None else r[1]):
+                expected[g, k], total = total, total + n
+        found = totals_before(df, ["g"], F.col("k"), {"n": "before"}, descending, buckets=8).collect()
+        assert {(r.g, r.k): r.before for r in found} == expected
+
+
+def test_churn_label_where_the_window_ends_within_a_day(spark):
+    import datetime as dt
+    from eventloom.operators.features import churn_labels
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    hours = {"left": [0, 1, 720], "stayed": [0, 1, 720, 721], "late": [0, 1, 2, 1441]}
+    events = spark.createDataFrame([(1, u, start + dt.timedelta(hours=h)) for u, hs in hours.items() for h in hs],
+                                   "project_id long, user_id string, timestamp timestamp")
+    rows = {r.user_id: (r.obs_events, r.churned) for r in churn_labels(events, "2024-06-30").collect()}
+    assert rows == {"left": (3, 1), "stayed": (3, 0), "late": (3, 1)}

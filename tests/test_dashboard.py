@@ -74,3 +74,12 @@ def test_date_partitions_are_pruned(spark, tmp_path, capsys):
     pruned.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan and "Exchange" not in plan
+
+
+def test_trends_and_pages_of_a_date_range(spark, sf_dir):
+    last_week = D.run_event_trends(spark, sf_dir)
+    same = D.run_event_trends(spark, sf_dir, start="2024-06-23", end="2024-06-30")
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, last_week.collect()))
+    days = {str(r.date) for r in D.run_event_trends(spark, sf_dir, start="2024-03-01", end="2024-03-02").collect()}
+    assert days == {"2024-03-01", "2024-03-02"}
+    assert D.run_top_pages(spark, sf_dir, start="2024-03-01", end="2024-03-02").count() > 0
