@@ -1,20 +1,23 @@
-"""Near duplicates: one-permutation hashing, banded buckets, star-shaped candidates.
+"""Near duplicates: one-permutation hashing, banded buckets, stars, then rare shared shingles.
 
 One hash pass gives every distinct shingle set a signature: the smallest hash
 per bin, with empty bins filled from bins that a random order picks (optimal
 densification). Documents that agree in a whole band of bins share a bucket.
-In a bucket every member is compared with one centre only, so a group of
-thousands of copies costs thousands of comparisons, not millions. Buckets whose
-members are still in several components then get further stars around other
-centres, until a whole turn finds no new link. Every link is confirmed on the
-full shingle sets.
+In a bucket every member is first compared with one centre only, so a group of
+thousands of copies costs thousands of comparisons, not millions.
+
+Members of buckets that then still hold several components may have similar
+partners that the centre did not link them with. Two similar sets must share one of their rarest
+shingles, so each of these members meets all others with which it does: again
+first one centre per shingle, then all that are still in other components. That
+leaves out only pairs that share no bucket, cannot be similar or are linked already. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -79,6 +82,12 @@ def _similar(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterato
         yield pd.Series(out, dtype=bool)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in texts:
+        yield pd.Series([shingle_set(text).view(np.int64) for text in batch], dtype=object)
+
+
 def _sizes_allow(one: Column, other: Column) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILAR
 
@@ -92,25 +101,57 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .select("a", "b"), "near_links")
 
 
-def _next_stars(shared: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """One more star in each bucket that still holds several components.
+def _open_members(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another component they may not have met.
+
+    The first centre of a bucket has met all its members, so it does not count.
+    """
+    labelled = shared.where("node <> centre").join(components, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialize(labelled.join(several, "bucket").select("node").distinct(), "open_members")
+
+
+def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, n, shingle, left): the rarest shingles of each set that others hold too.
 
-    Its centre is drawn from the members outside the bucket's largest
-    component, anew for each bucket and turn, and meets the other components.
+    All sets have their shingles in one order, rarest first; ``left`` counts
+    the shingles of the set from this one on. Two sets have at most as many in
+    common as are left from their first common one. Those with too few left
+    for any similar set are not listed.
     """
-    labelled = shared.join(components, "node", "left").select(
-        "bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("top"),
-                                           F.count("*").alias("groups")).where("groups > 1")
-    labelled = materialize(labelled.join(largest, "bucket").select(
-        "bucket", "node", "n", "component", (F.col("component") != F.col("top.component")).alias("outside")), "open_buckets")
-    drawn = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("draw"), F.col("node").alias("node"),
-                     F.col("n").alias("n"), F.col("component").alias("component"))
-    centres = labelled.where("outside").groupBy("bucket").agg(F.min(drawn).alias("centre"))
-    return labelled.join(centres, "bucket").where(
-        (F.col("centre.component") != F.col("component")) & _sizes_allow(F.col("centre.n"), F.col("n"))
-    ).select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")).distinct()
+    sets = materialize(members.join(texts, "node").select("node", _shingles(F.col("text").cast("binary")).alias("shingles")), "open_sets")
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    # Shingles that only one set holds come first and meet nothing.
+    common = each.join(held, "shingle").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+    placed = common.select("node", "n", F.size("common").alias("size"), F.posexplode("common").alias("at", "one")).select(
+        "node", "n", "one.shingle", (F.col("size") - F.col("at")).alias("left"))
+    return materialize(placed.where(F.col("left") * 100 >= F.col("n") * SIMILAR), "rare_shingles")
+
+
+def _rare_pairs(rare: DataFrame, components: DataFrame, stars: bool) -> DataFrame:
+    """The (a, b) pairs in different components that can be similar; with ``stars``, those of one centre per shingle.
+
+    Similar sets of n and m shingles have SIMILAR * (n + m) / (100 + SIMILAR) in common.
+    """
+    large = rare.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    small = large.where(F.col("left") * (100 + SIMILAR) >= F.col("n") * 2 * SIMILAR)
+    if stars:
+        small = small.groupBy("shingle").agg(F.min(F.struct("n", "node", "component", "left")).alias("centre")).select("shingle", "centre.*")
+    small, large = (side.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("n", "node", "component", "left")))
+                    for side, name in ((small, "s"), (large, "l")))
+    return small.join(large, "shingle").where(
+        (F.col("component_s") != F.col("component_l")) & (F.struct("n_s", "node_s") < F.struct("n_l", "node_l"))
+        & (F.least("left_s", "left_l") * (100 + SIMILAR) >= (F.col("n_s") + F.col("n_l")) * SIMILAR)).select(
+        F.least("node_s", "node_l").alias("a"), F.greatest("node_s", "node_l").alias("b")).distinct()
+
+
+def _in_one_bucket(pairs: DataFrame, bands: DataFrame) -> DataFrame:
+    """The (a, b) pairs that agree in a whole band."""
+    one, other = (bands.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")) for side in ("a", "b"))
+    return pairs.join(one, "a").join(other, "b").where(F.arrays_overlap("bands_a", "bands_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,12 +189,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         _sizes_allow(F.col("n"), F.col("n_centre"))).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     links = _confirmed(stars, bodies)
     components = connected_components(links)
-    for turn in count():
-        more = _confirmed(_next_stars(shared, components, turn), bodies)
-        if more.isEmpty():
-            break
-        components = connected_components(
-            components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    members = _open_members(shared, components)
+    rare = _rare_shingles(members, bodies)
+    bands = materialize(features.join(members, "node", "left_semi").select("node", "bands"), "open_bands")
+    for stars in (True, False):
+        more = _confirmed(_in_one_bucket(_rare_pairs(rare, components, stars), bands), bodies)
+        if not more.isEmpty():
+            components = connected_components(
+                components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))

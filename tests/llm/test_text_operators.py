@@ -200,6 +200,18 @@ def test_near_duplicates_match_all_pairs(rows, docs, empty):
     assert lowest[9] == 8 and near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_are_found_among_texts_that_share_a_passage(spark):
+    passage = " ".join(f"common{k}" for k in range(170))
+
+    def text(i: int) -> str:  # at 0.71 to all others, but 100 to 139 at 0.754 to one neighbour each
+        own = [f"own{i}x{k}" for k in range(34)]
+        return " ".join([passage, *([f"pair{i // 2}x{k}" for k in range(6)] if 100 <= i < 140 else own[:6]), *own[6:]])
+
+    table = spark.createDataFrame([(i, text(i)) for i in range(500)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    assert got == {i: i - i % 2 if 100 <= i < 140 else i for i in range(500)}
+
+
 def test_mix_meets_targets_and_agrees_with_itself(spark, empty):
     sizes = [(i, "big" if i % 3 else ["a", "b", None][i % 9 // 3], 5 + i * 7 % 40) for i in range(3000)]
     table = spark.createDataFrame(sizes, "doc_id long, source string, size long")
