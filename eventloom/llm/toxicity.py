@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from eventloom.llm.deobfuscation import DISGUISED, character_model, joined, restore
+from eventloom.llm.deobfuscation import DISGUISED, STANDS_FOR, character_model, joined, restore
 from eventloom.session import materialize
 
 LETTERS = re.compile(r"[^\W\d_]+")
 EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127))))
+# Punctuation that stands for no letter.
+PLAIN_EDGES = "".join(c for c in EDGES if c not in STANDS_FOR)
 BEGINNINGS = (4, 5, 6, 7)
 # The classifier is fitted on at most this many labelled rows of each class, drawn by a hash of the id.
 SAMPLE = 20_000
@@ -43,14 +45,17 @@ class ToxicityModel(NamedTuple):
 
 
 def token_features(token: str, characters: np.ndarray) -> set[str]:
-    """Words and word beginnings of a token, after restoring it if it looks disguised."""
-    core = token.strip(EDGES)
-    if DISGUISED.search(core):
-        core = restore(core, characters)
+    """Words and word beginnings of a token, after restoring it if it looks disguised.
+
+    A symbol at its edge may be punctuation or stand for a letter: both readings count.
+    """
     out = set()
-    for word in LETTERS.findall(core.lower()):
-        out.add(word + "$")
-        out.update(word[:k] for k in BEGINNINGS if len(word) >= k)
+    for reading in {token.strip(EDGES), token.strip(PLAIN_EDGES)}:
+        if DISGUISED.search(reading):
+            reading = restore(reading, characters)
+        for word in LETTERS.findall(reading.lower()):
+            out.add(word + "$")
+            out.update(word[:k] for k in BEGINNINGS if len(word) >= k)
     return out
 
 

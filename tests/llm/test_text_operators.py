@@ -139,11 +139,13 @@ def test_toxicity_learns_markers_and_reads_disguised_words(spark, empty):
     texts = [(i, f"{prose(i, 40)} {marked[i % 2] if i % 4 < 2 else 'neighbour'} {prose(i + 500, 10)}", int(i % 4 < 2)) for i in range(240)]
     table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.drop("toxic"), table.drop("text"), learn_from=F.col("doc_id") < 160)
-    tests = [(1000, "you v1ll4in"), (1001, "you v i l l a i n here"), (1002, "scoundreeeel"), (1003, None), (1004, ""), (1005, prose(7, 50))]
+    tests = [(1000, "you v1ll4in"), (1001, "you v i l l a i n here"), (1002, "scoundreeeel"), (1003, None), (1004, ""), (1005, prose(7, 50)),
+             (1006, "you $coundrel"), (1007, "you (villain)"), (1008, "my (neighbour)")]
     asked = table.where("doc_id >= 160").select("doc_id", "text").union(spark.createDataFrame(tests, "doc_id long, text string"))
     score = {r.doc_id: r.score for r in asked.select("doc_id", toxicity.toxicity_score(model, F.col("text")).alias("score")).collect()}
     assert all((score[i] >= 0.7) == bool(toxic) for i, _, toxic in texts[160:])
     assert min(score[1000], score[1001], score[1002]) >= 0.7 > max(score[1003], score[1004], score[1005])
+    assert min(score[1006], score[1007]) >= 0.7 > score[1008]
     nothing = toxicity.fit_toxicity(empty, table.drop("text").limit(0))
     assert table.limit(1).select(toxicity.toxicity_score(nothing, F.col("text"))).first()[0] == 0
 
