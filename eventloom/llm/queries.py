@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm import (
     decontamination,
     exact_dedup,
+    importance,
     mixing,
     near_dedup,
     personal_data,
     sharding,
     suffix_tree,
+    token_grammar,
     toxicity,
     warc,
 )
@@ -105,3 +109,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(read_table(spark, tables_dir, PAGES)).select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the compressed shards.
+
+    ``tokenizer_file`` defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table = token_grammar.token_table(read_table(spark, tables_dir, DOCUMENTS), file)
+    return table.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the words of the benchmark, and the tenth that is drawn by it."""
+    return importance.resample(read_table(spark, tables_dir, DOCUMENTS), read_table(spark, tables_dir, BENCHMARK), percent=10)
