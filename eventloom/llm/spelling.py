@@ -33,7 +33,7 @@ from eventloom.session import materialize
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
 LEAST_LETTERS, LEAST_SEEN = 5, 3
 # Words of a range of the sorted vocabulary, on average. Numbers hold their range above this many bits.
-RANGE_WORDS = 50_000
+RANGE_WORDS = 10_000
 RANGE_BITS = 40
 ROOT = 0
 # A task passes its word counts on when it holds this many words.

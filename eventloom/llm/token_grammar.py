@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +35,9 @@ SHARD_IDS = 1 << 20
 # Pairs are counted among this many most frequent symbols. A round replaces pairs seen at least so often, and
 # rounds end when one shortens the sequence by less than this share.
 PAIRED, LEAST_PAIRS, LEAST_SAVED = 1024, 64, 0.01
-# A task remembers the ids of so many pieces of text.
-REMEMBERED = 1_000_000
+# A task encodes so many texts at a time and remembers the ids of so many pieces of them.
+TEXTS, REMEMBERED = 500, 500_000
+WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
 PIECE = re.compile(r" (?=[^\s\u180e])")
 
 SHARDS = ("part int, part_ids long, n_ids long, doc_ids array<long>, doc_ends array<long>, symbols int, "
@@ -60,18 +63,26 @@ class PieceEncoder:
         self.tokenizer = tokenizer
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    @staticmethod
+    def pieces(text: str) -> list[str]:
+        """Pieces without the space before them; the first piece, which has none, is marked by one."""
+        plain = not text.endswith(" ") and not any(" " + c in text for c in WHITE_SPACE)
+        out = text.split(" ") if plain and not text.startswith(" ") else PIECE.split(text)
+        out[0] = " " + out[0]
+        return out
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *others = PIECE.split(text or "")
-            cut.append([first, *(" " + piece for piece in others)])
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-        unseen = list({piece for pieces in cut for piece in pieces if piece not in self.ids})
-        for piece, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.ids[piece] = np.array(found.ids, "<u4").tobytes()
-        return (b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut)
+        for at in range(0, len(texts), TEXTS):
+            cut = [self.pieces(text or "") for text in texts[at:at + TEXTS]]
+            if len(self.ids) > REMEMBERED:
+                self.ids.clear()
+            unseen = list(set(chain.from_iterable(cut)).difference(self.ids))
+            written = [piece[1:] if piece[0] == " " else " " + piece for piece in unseen]
+            for piece, found in zip(unseen, self.tokenizer.encode_batch_fast(written, add_special_tokens=False)):
+                self.ids[piece] = array("I", found.ids).tobytes()
+            for pieces in cut:
+                yield b"".join(map(self.ids.__getitem__, pieces))
 
 
 def compress(ids: np.ndarray) -> Grammar:

@@ -30,12 +30,12 @@ PLAIN_EDGES = "".join(c for c in EDGES if c not in STANDS_FOR)
 BEGINNINGS = (4, 5, 6, 7)
 # The classifier is fitted on at most this many labelled rows of each class, drawn by a hash of the id.
 SAMPLE = 20_000
-MOST_FEATURES = 2_000
 # Expected share of toxic rows among those that hold a marker of toxicity.
 PURITY = 0.97
 LEAST_EVIDENCE = -4.0
 PENALTY, TOXIC_WEIGHT = 0.1, 3.0
-REMEMBERED = 300_000
+# A task remembers what so many tokens hold, and passes its feature counts on when it holds so many.
+REMEMBERED, HELD_FEATURES = 200_000, 200_000
 
 
 class ToxicityModel(NamedTuple):
@@ -61,7 +61,7 @@ def token_features(token: str, characters: np.ndarray) -> set[str]:
 
 def _known_features(characters: np.ndarray, known) -> Callable[[str | None], set[str]]:
     """Features of a text that are in ``known``; remembers what recent tokens hold."""
-    seen: dict[str, set[str]] = {}
+    seen: dict[str, tuple[str, ...]] = {}
 
     def of(text: str | None) -> set[str]:
         found: set[str] = set()
@@ -70,9 +70,8 @@ def _known_features(characters: np.ndarray, known) -> Callable[[str | None], set
             if hits is None:
                 if len(seen) >= REMEMBERED:
                     seen.clear()
-                hits = seen[token] = {f for f in token_features(token, characters) if f in known}
-            if hits:
-                found |= hits
+                hits = seen[token] = tuple(f for f in token_features(token, characters) if f in known)
+            found.update(hits)
         return found
     return of
 
@@ -80,16 +79,22 @@ def _known_features(characters: np.ndarray, known) -> Callable[[str | None], set
 def _counts(characters: np.ndarray):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
+
+        def held() -> pd.DataFrame:
+            names = list(toxic.keys() | clean.keys())
+            return pd.DataFrame({"feature": names, "toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names]})
+
         for frame in frames:
             for text, label in zip(frame["text"], frame["toxic"]):
                 features = set()
                 for token in set(joined(text or "").split()):
                     features |= token_features(token, characters)
                 (toxic if label else clean).update(features)
-        names = list(toxic.keys() | clean.keys())
-        for at in range(0, len(names), 50_000):
-            part = names[at:at + 50_000]
-            yield pd.DataFrame({"feature": part, "toxic": [toxic[f] for f in part], "clean": [clean[f] for f in part]})
+                if len(toxic) + len(clean) > HELD_FEATURES:
+                    yield held()
+                    toxic.clear()
+                    clean.clear()
+        yield held()
     return count
 
 
@@ -121,7 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     evidence = (F.col("toxic") * float(np.log(PURITY / share)) + F.col("clean") * float(np.log((1 - PURITY) / (1 - share)))
                 - float(np.log(tried)))
     features = [r.feature for r in counts.where(evidence > LEAST_EVIDENCE)
-                .orderBy(evidence.desc(), "feature").limit(MOST_FEATURES).collect()]
+                .orderBy(evidence.desc(), "feature").collect()]  # the sample bounds them
     if not features:
         return ToxicityModel(characters, {}, float(np.log(share / (1 - share))))
 

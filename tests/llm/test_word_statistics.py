@@ -83,7 +83,7 @@ def near(a: str, b: str) -> bool:
     return len(long) - len(short) == 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
-@pytest.mark.parametrize("range_words", [7, 50_000])
+@pytest.mark.parametrize("range_words", [7, 10_000])
 def test_variants_match_a_comparison_of_all_words(rows, docs, empty, range_words):
     seen = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for _, t, *_ in rows for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
     seen = {w: n for w, n in seen.items() if len(w) >= 5 and n >= 3}
