@@ -4,6 +4,9 @@ Each stage takes all documents that the one before it kept, and its decisions
 are final: toxic documents go, one document of each group of near copies
 stays, documents that hold a benchmark item go, sources are mixed to their
 weights (so a document may repeat), and the mix is dealt into shards.
+
+Documents keep all their columns, whatever these are called. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from eventloom.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity limit."""
+    """Documents that score below the toxicity limit; null and empty texts hold no marker and stay."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, LABELS))
     return docs.where(toxicity_score(model, F.col("text")) < TOXIC)
 
@@ -30,33 +33,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and every document without one.
 
-    Of rows that repeat both id and text one stays.
+    Texts without words have no near copies. Of rows that repeat both id and
+    text, a null text being empty, one stays.
     """
     found = near_duplicates(docs).where("kept").groupBy("doc_id", "text_key").agg(F.count("*").alias("n"))
     kept = materialize(found, "kept_documents").alias("k")
-    rows = docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit("")))).alias("d")
+    rows = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), F.struct("*").alias("row")).alias("d")
     rows = rows.join(kept, F.expr("d.text_key = k.text_key AND d.doc_id <=> k.doc_id")).select("d.*", "k.n")
     # Only rows that are stored more than once need to meet.
     repeated = rows.where("n > 1").dropDuplicates(["doc_id", "text_key"])
-    return rows.where("n = 1").unionByName(repeated).select(*docs.columns)
+    return rows.where("n = 1").unionByName(repeated).select("row.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no copy of a benchmark item."""
-    found = find_benchmark_items(docs, read_table(spark, sf_dir, BENCHMARK))
-    return found.where("size(matches) = 0").select(*docs.columns)
+    """Documents that hold no copy of a benchmark item; null and empty texts hold none."""
+    found = find_benchmark_items(docs.select(F.struct("*").alias("row")), read_table(spark, sf_dir, BENCHMARK), text="row.text")
+    return found.where("size(matches) = 0").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    """Documents as often as the mix of sources takes them; a null source is one of its own, a null text has no words."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
     taken = mix_sources(sized).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*(f"row.{c}" for c in docs.columns))
+    return taken.select("row.document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and place in it."""
-    return shard_by_bytes(docs, SHARDS).select("row.*", "shard", "slot")
+    """Documents with their shard and their place in it, ``slot``; these replace columns of the same names."""
+    own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return shard_by_bytes(docs, SHARDS, carry=own).select("row.*", "shard", "slot")
 
 
 STAGES = [
