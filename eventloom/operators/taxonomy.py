@@ -6,20 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How the words that speak for a category begin; on ties the first category wins.
-CATEGORY_STEMS = {
-    "conversion": ["purchas", "bought", "buy", "order", "subscri", "upgrad", "invoice", "renew"],
-    "checkout": ["checkout", "payment", "billing", "shipping", "card"],
-    "purchase_intent": ["cart", "basket", "wish", "coupon", "trial", "pricing"],
-    "discovery": ["page", "view", "search", "brows", "screen", "catalog"],
-    "engagement": ["click", "video", "play", "share", "feature", "upload", "export", "invit", "onboard", "survey"],
-    "authentication": ["login", "logout", "sign", "regist", "passw", "account"],
-    "support": ["help", "support", "contact", "refund", "cancel", "error", "ticket"],
-    "exit": ["exit", "leave", "quit", "close", "uninstall", "abandon"],
-}
-# Words that say how a step went or only link others, not what the step is about.
-SILENT_WORDS = ["a", "add", "added", "complete", "completed", "failed", "from", "in", "issued", "now", "of", "opened",
-                "out", "performed", "remove", "removed", "sent", "shown", "started", "the", "to", "up"]
+CATEGORIES = ["conversion", "checkout", "purchase_intent", "discovery", "engagement", "authentication", "support", "exit"]
 
 # Categories whose events take part in funnels.
 FUNNEL_CATEGORIES = ["discovery", "engagement", "purchase_intent", "conversion"]
@@ -27,37 +14,45 @@ FUNNEL_CATEGORIES = ["discovery", "engagement", "purchase_intent", "conversion"]
 AUTO_MAP_CONFIDENCE = 0.7
 
 
-def _letters(words: Column) -> Column:
-    return F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word))
+def _words(name: str) -> Column:
+    """The distinct words of a name, split at capitals and at all but letters and digits, in lower case."""
+    spaced = F.lower(F.regexp_replace(name, r"(\p{Ll})(\p{Lu})", "$1 $2"))
+    return F.array_distinct(F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: word != ""))
 
 
-def _beginning(words: str, stems: list[str]) -> Column:
-    """The words that begin with one of the stems."""
-    pattern = "^(" + "|".join(stems) + ")"
-    return F.filter(words, lambda word: word.rlike(pattern))
+def category_words(mappings: DataFrame) -> DataFrame:
+    """(word, word_category, share): what the words of categorised names speak for.
+
+    ``share`` is the part of a word's mappings that are in its commonest
+    category; on ties the first in alphabetical order wins. Mappings to
+    ``unknown`` and to text that is no category teach nothing.
+    """
+    seen = (mappings.where(F.col("category").isin(CATEGORIES)).select("category", F.explode(_words("event_name")).alias("word"))
+            .groupBy("word", "category").agg(F.count("*").alias("n")))
+    return seen.groupBy("word").agg(
+        F.min_by("category", F.struct(-F.col("n"), "category")).alias("word_category"),
+        (F.max("n") / F.sum("n")).alias("share"))
 
 
-def categorize_events(names: DataFrame) -> DataFrame:
-    """The category that explains most of each distinct (project_id, event_name).
+def categorize_events(names: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The category that the words of each distinct (project_id, event_name) speak for, as learned from ``mappings``.
 
-    A name is split into words at capitals and at all but letters and digits.
-    ``confidence`` is the share of its letters, silent words aside, in words
-    that begin with a stem of the category. Names without such a word, null
+    Each word counts by its length and by how clearly it speaks for one
+    category; words never seen in a mapping speak for none. ``confidence`` is
+    the category's share of that weight. Names without a known word, null
     ones too, are ``unknown`` with confidence 0.
     """
-    spaced = F.lower(F.regexp_replace("event_name", r"(\p{Ll})(\p{Lu})", "$1 $2"))
-    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: (word != "") & ~word.isin(SILENT_WORDS))
-    named = names.select("project_id", "event_name").distinct().withColumn("words", words)
-    explained = [
-        F.struct(_letters(_beginning("words", stems)).alias("letters"), F.lit(-place).alias("place"),
-                 F.lit(category).alias("category"))
-        for place, (category, stems) in enumerate(CATEGORY_STEMS.items())]
-    best = named.withColumn("best", F.greatest(*explained))
-    known = F.col("best.letters") > 0
-    return best.select(
-        "project_id", "event_name",
-        F.when(known, F.col("best.category")).otherwise("unknown").alias("category"),
-        F.when(known, F.round(F.col("best.letters") / _letters(F.col("words")), 2)).otherwise(0.0).alias("confidence"))
+    distinct = names.select("event_name").distinct()
+    words = distinct.select("event_name", F.explode(_words("event_name")).alias("word"))
+    weight = F.length("word") * F.coalesce("share", F.lit(1.0))
+    votes = words.join(category_words(mappings), "word", "left").groupBy("event_name", "word_category").agg(
+        F.sum(weight * F.coalesce("share", F.lit(1.0))).alias("speaks"), F.sum(weight).alias("weight"))
+    best = votes.groupBy("event_name").agg(
+        F.max(F.when(F.col("word_category").isNotNull(), F.struct("speaks", "word_category"))).alias("best"),
+        F.sum("weight").alias("weight")).where("best IS NOT NULL")
+    return names.select("project_id", "event_name").distinct().join(best, "event_name", "left").select(
+        "project_id", "event_name", F.coalesce("best.word_category", F.lit("unknown")).alias("category"),
+        F.coalesce(F.round(F.col("best.speaks") / F.col("weight"), 2), F.lit(0.0)).alias("confidence"))
 
 
 def detect_mappings(events: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -70,7 +65,7 @@ def detect_mappings(events: DataFrame, mappings: DataFrame) -> DataFrame:
     names = events.select("project_id", "event_name").distinct()
     unmapped = names.join(mappings.select("project_id", "event_name"),
                           ["project_id", "event_name"], "left_anti")
-    scored = categorize_events(unmapped)
+    scored = categorize_events(unmapped, mappings)
     confident = F.col("confidence") >= AUTO_MAP_CONFIDENCE
     return scored.select(
         "project_id", "event_name", F.col("category").alias("suggested_category"), "confidence",
@@ -88,6 +83,22 @@ def with_guesses(mappings: DataFrame, detected: DataFrame) -> DataFrame:
     return mappings.unionByName(guesses, allowMissingColumns=True)
 
 
+def refreshed_taxonomy(events: DataFrame, mappings: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every mapped or logged (project_id, event_name) with its category, after guesses and user edits.
+
+    ``origin`` tells stored mappings from detected names, ``edited`` whether
+    an edit applied. Names that no confident guess covers are ``unknown``.
+    """
+    stored = mappings.select("project_id", "event_name", "category", "used_in_funnel", "is_auto_detected",
+                             F.lit("stored").alias("origin"))
+    detected = detect_mappings(events, mappings).select(
+        "project_id", "event_name", "category", "used_in_funnel", "is_auto_detected", F.lit("detected").alias("origin"))
+    everything = stored.unionByName(detected)
+    edited = apply_mapping_edits(everything, edits)
+    return edited.join(everything.select("project_id", "event_name", "origin"), ["project_id", "event_name"]).select(
+        "project_id", "event_name", "category", "used_in_funnel", "is_auto_detected", "origin", "edited")
+
+
 def apply_mapping_edits(mappings: DataFrame, edits: DataFrame) -> DataFrame:
     """Applies user edits per (project_id, event_name) in (edited_at, edit_id)
     order. Edits without a category change nothing; the last applied edit

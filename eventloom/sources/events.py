@@ -134,7 +134,10 @@ def clean_events(event_log: DataFrame, start: dt.date | None = None,
     """
     df = event_log.where(in_dates(F.col("timestamp"), start, end))
     if "event_date" in df.columns:  # the partition column of a table from ``write_events``
-        df = df.where(F.col("event_date").between(F.lit(start or dt.date.min), F.lit(end or dt.date.max)))
+        if start is not None:
+            df = df.where(F.col("event_date") >= F.lit(start))
+        if end is not None:
+            df = df.where(F.col("event_date") <= F.lit(end))
     if projects is not None:
         df = df.where(F.col("project_id").isin(list(projects)))
     parsed = parsed_columns(df.drop(*[c for c in ("created_at", "event_date") if c in df.columns]))
