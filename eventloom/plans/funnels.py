@@ -92,3 +92,30 @@ def run_detect_mappings(spark: SparkSession, tables_dir: str, out_path: str | No
     TX.with_guesses(mappings, detected).write.mode("overwrite").parquet(
         out_path or scratch_path(spark, "event_mappings"))
     return detected
+
+
+def run_taxonomy_refresh(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, days: int = 30,
+                         out_dir: str | None = None) -> DataFrame:
+    """Maps new event names, applies user edits, and recomputes the funnels with the result.
+
+    Writes the taxonomy to ``<out_dir>/event_mappings`` and the funnel results,
+    with today's run merged in, to ``<out_dir>/funnel_runs``; the tables read
+    stay as they are. Returns the taxonomy.
+    """
+    import os
+
+    from eventloom.operators import taxonomy as TX
+    from eventloom.plans.dashboard import raw_events
+    from eventloom.session import materialize, scratch_path
+    from eventloom.sources.events import date_window
+    base = out_dir or scratch_path(spark, "taxonomy_refresh")
+    path = os.path.join(base, "event_mappings")
+    TX.refreshed_taxonomy(raw_events(spark, tables_dir), _stored(spark, tables_dir, "event_mappings"),
+                          _stored(spark, tables_dir, "mapping_edits")).write.mode("overwrite").parquet(path)
+    taxonomy = spark.read.parquet(path)
+    start, today = date_window(as_of, days)
+    fresh = materialize(FN.category_funnel(events_last(spark, tables_dir, as_of, days), taxonomy,
+                                           _stored(spark, tables_dir, "funnel_definitions")), "category_funnel")
+    FN.merge_funnel_runs(_stored(spark, tables_dir, "funnel_runs"), fresh, today, start).write.mode("overwrite").parquet(
+        os.path.join(base, "funnel_runs"))
+    return taxonomy

@@ -23,6 +23,7 @@ REVENUE_DAYS = "revenue_days"
 INCIDENTS = "incidents"
 RISK_SNAPSHOTS = "risk_snapshots"
 SCORED_USERS = "scored_users"
+ROLLUP_LOG = "rollup_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,5 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a finished Spark job wrote, in ascending order."""
+    if not path_exists(spark, path):
+        return []
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    names = sorted(status.getPath().getName() for status in found if status.isDirectory())
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))

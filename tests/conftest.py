@@ -16,7 +16,7 @@ time.tzset()
 
 TABLES = ["event_log", "track_requests", "topic_messages", "api_keys", "event_mappings",
           "mapping_edits", "funnel_definitions", "funnel_runs", "revenue_days", "incidents",
-          "risk_snapshots", "scored_users"]
+          "risk_snapshots", "scored_users", "rollup_log"]
 
 
 def data_root() -> str:

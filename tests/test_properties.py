@@ -2,9 +2,13 @@
 estimates, keyword scoring examples, free-text lookups and fitted models
 compared with a brute-force fit."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from eventloom.operators import forecast as FC
 from eventloom.operators import taxonomy as TX
 from eventloom.plans import anomalies as PA
 from eventloom.plans import dashboard as D
@@ -22,13 +26,60 @@ def test_approx_daily_users_within_bound(spark, sf_dir):
         assert abs(got[(p, d)] - n) <= max(2, 0.05 * n)
 
 
-def test_categories_explain_the_words_of_a_name(spark):
-    names = ["purchase", "$pageview", "add_to_cart", "CheckoutComplete", "  Login  ", "plan_upgraded", "to", "", None]
-    rows = spark.createDataFrame([(1, n) for n in names], "project_id long, event_name string")
-    out = {r.event_name: (r.category, r.confidence) for r in TX.categorize_events(rows).collect()}
-    assert out == {"purchase": ("conversion", 1.0), "$pageview": ("discovery", 1.0), "add_to_cart": ("purchase_intent", 1.0),
-                   "CheckoutComplete": ("checkout", 1.0), "  Login  ": ("authentication", 1.0),
-                   "plan_upgraded": ("conversion", 0.67), "to": ("unknown", 0.0), "": ("unknown", 0.0), None: ("unknown", 0.0)}
+def test_categories_follow_the_words_of_stored_mappings(spark):
+    known = [("purchase", "conversion"), ("plan_upgraded", "conversion"), ("$pageview", "discovery"), ("add_to_cart", "purchase_intent"),
+             ("remove_from_cart", "purchase_intent"), ("CheckoutStarted", "checkout"), ("trial started", "conversion"), ("login", "authentication"),
+             ("odd", "unknown"), ("odd", "no category"), ("odd", None)]
+    mappings = spark.createDataFrame(known, "event_name string, category string")
+    names = ["Purchase", "pageview", "cart", "checkout_started", "  Login  ", "login zzzzz", "zzz", "odd", "", None]
+    rows = spark.createDataFrame([(p, n) for p in (1, 2) for n in names], "project_id long, event_name string")
+    got = TX.categorize_events(rows, mappings).collect()
+    out = {r.event_name: (r.category, r.confidence) for r in got}
+    assert len(got) == 20 and len({tuple(r)[1:] for r in got}) == 10
+    assert out == {"Purchase": ("conversion", 1.0), "pageview": ("discovery", 1.0), "cart": ("purchase_intent", 1.0),
+                   "checkout_started": ("checkout", 0.85), "  Login  ": ("authentication", 1.0), "login zzzzz": ("authentication", 0.5),
+                   "zzz": ("unknown", 0.0), "odd": ("unknown", 0.0), "": ("unknown", 0.0), None: ("unknown", 0.0)}
+    assert {r.category for r in TX.categorize_events(rows, mappings.limit(0)).collect()} == {"unknown"}
+
+
+def test_taxonomy_refresh_is_stable_and_feeds_the_funnels(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "refreshed")
+    rows = PF.run_taxonomy_refresh(spark, sf_dir, out_dir=out).collect()
+    key = ["project_id", "event_name"]
+    mappings = spark.read.parquet(f"{sf_dir}/event_mappings.parquet")
+    stored = {(r.project_id, r.event_name): (r.category, r.used_in_funnel, r.is_auto_detected) for r in mappings.collect()}
+    logged = {tuple(r) for r in spark.read.parquet(f"{sf_dir}/event_log.parquet").select(*key).distinct().collect()}
+    got = {(r.project_id, r.event_name): r for r in rows}
+    assert got.keys() == stored.keys() | logged and len(rows) == len(got)
+    for k, r in got.items():
+        assert (r.origin == "stored") == (k in stored)
+        if not r.edited and k in stored:
+            assert (r.category, r.used_in_funnel, r.is_auto_detected) == stored[k]
+    edited = {tuple(r) for r in PF.run_apply_mapping_edits(spark, sf_dir).select(*key, "category", "used_in_funnel", "edited").collect()}
+    assert edited <= {(*k, r.category, r.used_in_funnel, r.edited) for k, r in got.items()}
+    again = TX.detect_mappings(spark.read.parquet(f"{sf_dir}/event_log.parquet"), spark.read.parquet(f"{out}/event_mappings"))
+    assert again.count() == 0
+    assert spark.read.parquet(f"{out}/funnel_runs").where("date = DATE'2024-06-30'").count() > 0
+
+
+def test_backtests_see_only_the_past(spark, sf_dir):
+    days = PR.stored_days(spark, sf_dir)
+    origins = [dt.date(2024, 5, 31), dt.date(2024, 3, 2)]
+    got = {(r.project_id, r.origin, r.date): r.predicted_revenue for r in FC.forecast_backtest(days, origins).collect()}
+    for origin in origins:
+        alone = FC.seasonal_forecast(days.where(F.col("date") <= F.lit(origin)))
+        want = {(r.project_id, origin, r.forecast_date): r.predicted_revenue for r in alone.collect()}
+        assert {k: v for k, v in got.items() if k[1] == origin}.items() <= want.items()
+    changed = days.withColumn("total_revenue", F.when(F.col("date") > F.lit(origins[0]), F.lit(9)).otherwise(F.col("total_revenue")))
+    assert {(r.project_id, r.origin, r.date): r.predicted_revenue for r in FC.forecast_backtest(changed, origins).collect()} == got
+    assert got and PR.run_forecast_backtest(spark, sf_dir).where("days < 1 OR mae < 0 OR coverage > 1").count() == 0
+
+
+def test_backtest_of_flat_revenue_is_exact(spark):
+    flat = spark.createDataFrame([(1, dt.date(2024, 1, 1) + dt.timedelta(days=k), 100.0) for k in range(90)],
+                                 "project_id long, date date, total_revenue double")
+    row = FC.backtest_accuracy(FC.forecast_backtest(flat, [dt.date(2024, 2, 20), dt.date(2024, 1, 5)])).collect()
+    assert [tuple(r)[1:] for r in row] == [(dt.date(2024, 2, 20), 30, 3000.0, 3000.0, 0.0, 0.0, 1.0)]
 
 
 def test_confident_guesses_are_stored(spark, sf_dir, tmp_path):
