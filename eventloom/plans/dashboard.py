@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import metrics as M
 from eventloom.operators import sessions as S
-from eventloom.plans.common import LIVE_AS_OF, REPORT_AS_OF, events_between, events_last
-from eventloom.session import ensure_utc
+from eventloom.plans.common import CLEAN_EVENTS, LIVE_AS_OF, REPORT_AS_OF, events_between, events_last, stored_events
+from eventloom.session import ensure_utc, scratch_path
 from eventloom.sources import events as E
-from eventloom.sources.tables import EVENT_LOG, read_table
+from eventloom.sources.tables import EVENT_LOG, read_table, table_path
 
 
 def raw_events(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Event log rows in [start, end] with ``date``, repeats kept."""
+    """Stored events in [start, end] with ``date``, repeats kept where there is no clean table."""
     ensure_utc(spark)
-    log = read_table(spark, tables_dir, EVENT_LOG)
+    log, _ = stored_events(spark, tables_dir)
     return (log.where(E.in_dates(F.col("timestamp"), start, end))
             .withColumn("date", F.to_date("timestamp")))
 
@@ -57,7 +57,6 @@ def store_deduplicated_events(spark: SparkSession, tables_dir: str, out_path: st
 def run_dedup_event_log(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Deduplicates the event log into a new date-partitioned table (in the
     shared folder unless a path is given) and returns that table."""
-    from eventloom.session import scratch_path
     return store_deduplicated_events(spark, tables_dir, out_path or scratch_path(spark, "event_log_clean"))
 
 
@@ -138,6 +137,38 @@ def run_device_breakdown(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_O
     return M.device_breakdown(raw_events(spark, tables_dir, start, end))
 
 
+def run_dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Cleans the event table once and computes every dashboard metric from it.
+
+    ``out_dir`` receives the clean table, which later jobs over that folder
+    read too, and under each metric's name its rows as ``day=<as_of>``; a
+    rerun replaces that day's rows only. Returns the headline, one row per
+    project with any event.
+    """
+    base, day = out_dir or scratch_path(spark, "dashboard"), E.as_date(as_of)
+    store_deduplicated_events(spark, tables_dir, table_path(base, CLEAN_EVENTS))
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{base}/{name}/day={day}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    trends = stored("event_trends", run_event_trends(spark, base, as_of))
+    stored("event_trend_matrix", M.event_trend_matrix(trends))
+    stored("active_users", run_active_users(spark, base))
+    retained = M.retention_summary(stored("retention", run_retention(spark, base, as_of)))
+    stored("top_pages", run_top_pages(spark, base, as_of))
+    stored("country_breakdown", run_country_breakdown(spark, base, as_of))
+    stored("device_breakdown", run_device_breakdown(spark, base, as_of))
+    returned = retained.groupBy("project_id").agg(
+        *(F.max(F.when(F.col("period") == n, F.col("avg_pct"))).alias(f"day{n}_retention") for n in (1, 7, 30)))
+    headline = (run_overview(spark, base, as_of).join(run_session_summary(spark, base, as_of), "project_id", "left")
+                .join(returned, "project_id", "left"))
+    return stored("headline", headline.select(
+        "project_id", "dau", "total_events", "total_users", "total_sessions", "avg_duration_seconds", "bounce_rate",
+        "sessions_today", "day1_retention", "day7_retention", "day30_retention"))
+
+
 def run_enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.enrich_events(events_between(spark, tables_dir, None, None))
 

@@ -83,3 +83,30 @@ def test_trends_and_pages_of_a_date_range(spark, sf_dir):
     days = {str(r.date) for r in D.run_event_trends(spark, sf_dir, start="2024-03-01", end="2024-03-02").collect()}
     assert days == {"2024-03-01", "2024-03-02"}
     assert D.run_top_pages(spark, sf_dir, start="2024-03-01", end="2024-03-02").count() > 0
+
+
+def test_refreshed_metrics_equal_their_own_queries(spark, sf_dir, tmp_path, capsys):
+    out = str(tmp_path / "dashboard")
+    rows = {r.project_id: r.asDict() for r in D.run_dashboard_refresh(spark, sf_dir, out_dir=out).collect()}
+    wanted = {r.project_id: r.asDict() for r in D.run_overview(spark, sf_dir).collect()}
+    for r in D.run_session_summary(spark, sf_dir).collect():
+        wanted[r.project_id] |= r.asDict()
+    for r in D.run_retention_summary(spark, sf_dir).collect():
+        wanted[r.project_id][f"day{r.period}_retention"] = r.avg_pct
+    assert rows.keys() == wanted.keys()
+    for project, row in rows.items():
+        assert {k: wanted[project].get(k) for k in row} == row
+    for name, job in {"event_trends": D.run_event_trends, "active_users": D.run_active_users, "top_pages": D.run_top_pages,
+                      "country_breakdown": D.run_country_breakdown, "device_breakdown": D.run_device_breakdown}.items():
+        stored = spark.read.parquet(f"{out}/{name}").drop("day")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, job(spark, sf_dir).select(*stored.columns).collect()))
+    D.events_between(spark, out, None, None).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_second_refresh_replaces_only_its_own_day(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "dashboard")
+    for as_of in ("2024-06-29", "2024-06-30", "2024-06-30"):
+        count = D.run_dashboard_refresh(spark, odd_dir, as_of, out).count()
+    days = spark.read.parquet(f"{out}/headline").groupBy("day").count().collect()
+    assert {str(r.day): r["count"] for r in days} == {"2024-06-29": count, "2024-06-30": count}
