@@ -18,7 +18,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ SHARD_IDS = 1 << 20
 # Pairs are counted among this many most frequent symbols. A round replaces pairs seen at least so often, and
 # rounds end when one shortens the sequence by less than this share.
 PAIRED, LEAST_PAIRS, LEAST_SAVED = 1024, 64, 0.01
-# A task encodes so many texts at a time and remembers the ids of so many pieces of them.
+# A worker encodes so many texts at a time and remembers the ids of so many pieces of them.
 TEXTS, REMEMBERED = 500, 500_000
 WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
 PIECE = re.compile(r" (?=[^\s\u180e])")
@@ -75,8 +76,8 @@ class PieceEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), TEXTS):
             cut = [self.pieces(text or "") for text in texts[at:at + TEXTS]]
-            if len(self.ids) > REMEMBERED:
-                self.ids.clear()
+            if len(self.ids) > REMEMBERED:  # common pieces were met early, so the later half goes
+                self.ids = dict(islice(self.ids.items(), REMEMBERED // 2))
             unseen = list(set(chain.from_iterable(cut)).difference(self.ids))
             written = [piece[1:] if piece[0] == " " else " " + piece for piece in unseen]
             for piece, found in zip(unseen, self.tokenizer.encode_batch_fast(written, add_special_tokens=False)):
@@ -85,6 +86,13 @@ class PieceEncoder:
                 yield b"".join(map(self.ids.__getitem__, pieces))
 
 
+@cache
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder of a worker process, which its tasks share one after the other."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return PieceEncoder(Tokenizer.from_file(tokenizer_file))
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """A grammar whose sequence expands to ``ids``."""
     sequence = ids.astype(np.int64)
@@ -162,8 +170,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, doc_id:
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = PieceEncoder(Tokenizer.from_file(tokenizer_file))
+        encoder = piece_encoder(tokenizer_file)
         part, before = TaskContext.get().partitionId(), 0
         held, doc_ids, size, doc_ends = [], [], 0, []
 
