@@ -33,12 +33,13 @@ def _dir(spark, model_dir, name):
 
 def run_train_churn_model(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF,
                           model_dir: str | None = None) -> DataFrame:
-    """Gradient-boosted churn classifier on mature labelled users, trained on
-    the oldest 80% by first event; returns the scored test users. The fitted
-    pipeline (scaler included) is saved for scoring."""
+    """Gradient-boosted churn classifier on users whose outcome is known, trained
+    on the oldest 80% of them by first event; returns the scored others. The
+    fitted pipeline (scaler included) is saved for scoring."""
     ev = user_events(spark, tables_dir)
     training = materialize(FE.churn_training_set(ev, data_end), "churn_training")
-    split = materialize(SP.split_by_time(FE.churn_labels(ev, data_end)), "churn_split")
+    known = materialize(FE.churn_labels(ev, data_end).where("label_mature"), "churn_known")
+    split = SP.split_by_time(known).join(known.select(*USER, "first_ts"), USER)
     _, rows = ML.train_churn_model(training, split, _dir(spark, model_dir, "churn_gbt"))
     return rows
 

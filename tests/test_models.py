@@ -24,6 +24,10 @@ def test_churn_model_beats_chance_and_base_rate(spark, sf_dir, tmp_path):
     assert rows.count() > 0
     assert all(0.0 <= r.probability <= 1.0 for r in rows.collect())
     assert _auc(rows) > 0.5
+    known = PM.FE.churn_training_set(PM.user_events(spark, sf_dir), PM.REPORT_AS_OF).where("label_mature")
+    rate = known.join(rows, PM.USER, "left_anti").agg(F.avg("churned")).first()[0]
+    model, constant = rows.agg(F.avg(F.pow(F.col("probability") - F.col("label"), 2)), F.avg(F.pow(F.lit(rate) - F.col("label"), 2))).first()
+    assert model < constant
 
 
 def test_score_users_is_deterministic(spark, sf_dir, tmp_path):
