@@ -31,8 +31,7 @@ CANDIDATE = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+|[+(]?
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Characters before an identifier in which its context word is looked for.
 CONTEXT = 60
-TURNS = 2
-# A pattern or identifier is trusted from this score on; a pattern also needs this many seeds.
+# A pattern or identifier is trusted from this score on; a pattern also needs this many trusted identifiers.
 TRUSTED, LEAST_SEEDS = 0.8, 3
 
 
@@ -81,20 +80,27 @@ def _exact(rank: int, kind: str) -> Column:
 
 
 def _discovered(rows: DataFrame) -> DataFrame:
-    """(row, found): spans of identifiers that trusted words introduce, from ``rows`` (row, candidates)."""
+    """(row, found): spans of identifiers that trusted words introduce, from ``rows`` (row, candidates).
+
+    Identifiers that one turn trusts are seeds of the next, until a turn finds no more.
+    """
     places = rows.select("row", F.inline("candidates")).where("word <> ''")
     graph = materialize(places.groupBy("word", "value", "kind").agg(F.count("*").alias("n")), "context_graph")
     kinds = range(len(KINDS))
     seeded = [F.when(F.col("kind") == k, 1.0).otherwise(0.0) for k in kinds]
     scored = graph.select("*", *(s.alias(f"s{k}") for k, s in zip(kinds, seeded)))
-    for _ in range(TURNS):
+    highest, known = F.greatest(*(f"v{k}" for k in kinds)), -1
+    while True:
         words = scored.groupBy("word").agg(
             *((F.sum(F.col("n") * F.col(f"s{k}")) / (F.sum("n") + 1)).alias(f"w{k}") for k in kinds),
-            F.count_if(F.col("kind") >= 0).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+            F.count_if(F.greatest(*(f"s{k}" for k in kinds)) >= TRUSTED).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
         # Only identifiers without a kind change; a word vouches for as many places as it introduces them.
         unknown = graph.where("kind < 0").join(words, "word", "left").groupBy("value").agg(
             *((F.sum(F.col("n") * F.coalesce(F.col(f"w{k}"), F.lit(0.0))) / F.sum("n")).alias(f"v{k}") for k in kinds))
         unknown = materialize(unknown, "context_scores")
+        before, known = known, unknown.where(highest >= TRUSTED).count()
+        if known <= before:
+            break
         scored = graph.join(unknown, "value", "left").select(
             "word", "value", "kind", "n",
             *(F.when(F.col("kind") >= 0, s).otherwise(F.coalesce(F.col(f"v{k}"), F.lit(0.0))).alias(f"s{k}")

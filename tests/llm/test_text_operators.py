@@ -120,6 +120,15 @@ def test_trusted_words_reveal_identifiers_without_a_pattern(spark):
     assert got == {20: [(7, 6, 16)], 21: []}
 
 
+def test_discovered_identifiers_reveal_further_ones(spark):
+    texts = [f"phone +1 (201) 555-01{i:02d} now" for i in range(40)] * 200
+    texts += [f"phone 20155502{i:02d} now" for i in range(40)] * 10 + [f"dial 20155502{i:02d} now" for i in range(40)]
+    texts += ["dial 2015550999 now", "page 2015550998 now"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in found.where(f"doc_id >= {len(texts) - 2}").collect()}
+    assert got == {len(texts) - 2: [(7, 5, 15)], len(texts) - 1: []}
+
+
 def test_benchmark_copies_are_found_exact_and_edited(spark, docs, empty):
     item = prose(50, 30)
     edited = item.split()
