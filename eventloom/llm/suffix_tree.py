@@ -1,182 +1,267 @@
-"""Language-model scores from a probabilistic suffix tree over the bytes of words.
-
-A text is read as its words, A-Z lower-cased, each followed by a separator, and
-one end. The next byte depends on the bytes before it in the same word: on the
-longest context that the tree holds. A context is kept only if its next-byte
-distribution differs from its parent's by more than its own size justifies, and
-each distribution is smoothed with the parent's.
-
-A word seen in learning is a state of its own with its own, discounted,
-frequency; the tree spells all others.
-
-Because contexts never leave a word, each distinct word is scored once, not
-each occurrence. Texts are first turned into counts over word lists of bounded
-blocks; the lists meet the corpus vocabulary, and the scores come back to the
-blocks. Only word lists cross the network by word.
+"""Language-model scores from a probabilistic suffix tree over the bytes of texts.
+
+A text is read as its words, A-Z lower-cased, each followed by a blank, and one
+end. The next byte depends on the bytes before it, across words: on the longest
+suffix of them that is a state of the tree. A context becomes a state only if
+its next-byte distribution differs from the shorter contexts' by more than its
+own size justifies. Each distribution is smoothed with that of the next shorter
+state, so that the next bytes' probabilities always add up to one.
+
+The tree may grow with the corpus. States of up to two bytes are few, and every
+task holds them; the others are stored in slices by the last three bytes of
+their context, and scoring tasks read one slice after another.
+
+Beside it stands a baseline of smoothed word frequencies. For that, texts are
+turned into counts over the word lists of bounded blocks, so that each distinct
+word of a block meets the corpus vocabulary once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.session import materialize
 
-# Longest context in bytes, least occurrences of a context, and most contexts of the tree.
-DEPTH, LEAST_SEEN, MOST_STATES = 6, 20, 60_000
-WORD_END, TEXT_END = b" ", b"\n"
-# A block closes after so many words.
+# Longest context in bytes (a window of it and the next byte has to fit 63 bits), and least occurrences of a state.
+DEPTH, LEAST_SEEN = 6, 5
+# States of up to this depth are held by every task: at most 2**24 windows.
+SHALLOW = 2
+# Windows of a slice of the tree, and bytes of text whose windows are built at once.
+SLICE_WINDOWS, PIECE = 500_000, 4_000_000
+# A block of word lists closes after so many words.
 BLOCK_WORDS = 2_000_000
 BASE_PRIOR = 0.1
+TEXT_START, WORD_END, TEXT_END = bytes(DEPTH), b" ", b"\n"
 
-TOKENS = ("block long, doc_id long, held_out boolean, ids binary, counts binary, "
+TOKENS = ("block long, doc_id long, held_out boolean, score double, ids binary, counts binary, "
           "id int, word binary, n long")
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: documents as counts over their block's words, and those words."""
-    part = TaskContext.get().partitionId() << 32
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("ids", pa.binary()),
-                        ("counts", pa.binary()), ("id", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
+class Level(NamedTuple):
+    """All states of one depth, by ascending context, and the windows (context and next byte) seen after them."""
+    depth: int
+    contexts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+    windows: np.ndarray
+    counts: np.ndarray
 
-    def rows(size: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+    def refine(self, windows: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """The next bytes' probabilities, given those under shorter contexts."""
+        if not len(self.contexts):
+            return shorter
+        windows = windows & _mask(self.depth)
+        at = _places(self.contexts, windows >> 8)
+        state = np.flatnonzero(self.contexts[at] == windows >> 8)
+        at, own = at[state], windows[state]
+        place = _places(self.windows, own)
+        seen = np.where(self.windows[place] == own, self.counts[place], 0)
+        probability = shorter.copy()
+        probability[state] = (seen + self.kinds[at] * shorter[state]) / (self.totals[at] + self.kinds[at])
+        return probability
 
-    block, size, places, learnt = part, 0, {}, np.zeros(1 << 16, np.int64)
-    for batch in batches:
-        ids, counts, blocks = [], [], []
-
-        def documents(start: int, stop: int) -> pa.RecordBatch:
-            return rows(stop - start, block=[block] * (stop - start), ids=ids, counts=counts,
-                        doc_id=batch.column(0).slice(start, stop - start), held_out=batch.column(1).slice(start, stop - start))
-
-        start = 0
-        for at, (held_out, text) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-            words = (text or b"").lower().split()
-            own, times = np.unique(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words)),
-                                   return_counts=True)
-            while len(places) > len(learnt):
-                learnt = np.append(learnt, np.zeros_like(learnt))
-            if not held_out:
-                learnt[own] += times
-            ids.append(own.tobytes())
-            counts.append(times.astype(np.int32).tobytes())
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield documents(start, at + 1)
-                yield rows(len(places), block=[block] * len(places), id=np.arange(len(places), dtype=np.int32),
-                           word=list(places), n=learnt[:len(places)])
-                ids, counts, start = [], [], at + 1
-                block, size, places, learnt = block + 1, 0, {}, np.zeros(1 << 16, np.int64)
-        yield documents(start, batch.num_rows)
-    yield rows(len(places), block=[block] * len(places), id=np.arange(len(places), dtype=np.int32),
-               word=list(places), n=learnt[:len(places)])
-
-
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each byte of the learned words with the context before it, and how often both occur."""
-    counts: dict[bytes, int] = {}
-
-    def held() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                          ["gram", "n"])
+
+def _mask(depth: int) -> int:
+    return (1 << 8 * (depth + 1)) - 1
+
+
+def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+
+
+def grow(windows: np.ndarray, counts: np.ndarray, depths: range, shorter: list[Level], least_seen: int) -> list[Level]:
+    """The states of ``depths``, from all windows that end in the same bytes and the levels above them.
+
+    A context stays if its log-likelihood gain over the shorter states exceeds
+    half the logarithm of its occurrences for every next byte it has.
+    """
+    levels = []
+    for depth in depths:
+        own, place = np.unique(windows & _mask(depth), return_inverse=True)
+        n = np.bincount(place, counts, len(own)).astype(np.int64)
+        contexts, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
+        if not len(own):
+            break
+        totals = np.add.reduceat(n, first)
+        expected = np.full(len(own), 1 / 256)
+        for level in [*shorter, *levels]:
+            expected = level.refine(own, expected)
+        gain = np.add.reduceat(n * np.log(n / np.repeat(totals, kinds) / expected), first)
+        kept = (totals >= least_seen) & (gain > kinds * np.log(totals) / 2) if depth else np.ones(1, bool)
+        below = np.repeat(kept, kinds)
+        levels.append(Level(depth, contexts[kept], totals[kept], kinds[kept], own[below], n[below]))
+    return levels
+
+
+def _symbols(words: list[bytes]) -> bytes:
+    return TEXT_START + b"".join(w + WORD_END for w in words) + TEXT_END
+
+
+def _windows(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(place, windows) of every byte but the first DEPTH, in pieces."""
+    for start in range(DEPTH, len(symbols), PIECE):
+        stop = min(start + PIECE, len(symbols))
+        windows = np.zeros(stop - start, np.int64)
+        for back in range(DEPTH, -1, -1):
+            windows <<= 8
+            windows |= symbols[start - back:stop - back]
+        yield start, windows
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct window of a piece of text, and how often it occurs."""
+    def held(texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        symbols = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(t) for t in texts])
+        # The filling before a text is context only.
+        inside = np.ones(len(symbols), bool)
+        for back in range(DEPTH):
+            inside[np.r_[0, ends[:-1]] + back] = False
+        for start, windows in _windows(symbols):
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in np.unique(
+                windows[inside[start:start + len(windows)]], return_counts=True)], ["window", "n"])
+
+    texts, size = [], 0
     for batch in batches:
-        for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            line = WORD_END + word + WORD_END
-            for end in range(2, len(line) + 1):
-                gram = line[max(0, end - DEPTH - 1):end]
-                counts[gram] = counts.get(gram, 0) + n
-        if len(counts) > 1_000_000:
-            yield held()
-            counts = {}
-    yield held()
-
-
-class State(NamedTuple):
-    known: dict[int, float]  # log10 probability by next byte
-    unseen: float  # log10 weight of the parent's distribution for other bytes
-    parent: bytes | None
-
-
-class SuffixTree:
-    """Next-byte distributions by context."""
-
-    def __init__(self, counts: dict[bytes, dict[int, int]]):
-        self.states: dict[bytes, State] = {}
-        counts.setdefault(b"", {})
-        for context in sorted(counts, key=len):
-            parent = self.longest(context[1:]) if context else None
-            seen = counts[context]
-            kinds, total = max(len(seen), 1), sum(seen.values())
-            share = kinds / (total + kinds)
-            below = {c: 1 / 256 if parent is None else 10 ** self.log_probability(parent, c) for c in seen}
-            self.states[context] = State({c: log10(n / (total + kinds) + share * below[c]) for c, n in seen.items()},
-                                         log10(share), parent)
-
-    def longest(self, context: bytes) -> bytes:
-        """The longest suffix of ``context`` that the tree holds."""
-        while context and context not in self.states:
-            context = context[1:]
-        return context
-
-    def log_probability(self, context: bytes | None, byte: int) -> float:
-        total = 0.0
-        while context is not None:
-            state = self.states[context]
-            if byte in state.known:
-                return total + state.known[byte]
-            total, context = total + state.unseen, state.parent
-        return total - log10(256)
-
-    def word_score(self, word: bytes, remembered: dict[bytes, float]) -> float:
-        """log10 probability of a word and its separator at the start of a word."""
-        line, total = WORD_END + word + WORD_END, 0.0
-        for end in range(2, len(line) + 1):
-            gram = line[max(0, end - DEPTH - 1):end]
-            value = remembered.get(gram)
-            if value is None:
-                value = remembered[gram] = self.log_probability(self.longest(gram[:-1]), gram[-1])
-            total += value
+        for text in batch.column(0).to_pylist():
+            texts.append(_symbols((text or b"").lower().split()))
+            size += len(texts[-1])
+            if size >= 4 * PIECE:
+                yield from held(texts)
+                texts, size = [], 0
+    if texts:
+        yield from held(texts)
+
+
+class SuffixTree(NamedTuple):
+    """The shallow levels, and the files that hold the others in ``slices`` slices."""
+    shallow: list[Level]
+    slices: int
+    files: list[str]
+
+    def deep(self) -> Iterator[tuple[int, Level]]:
+        """(slice, level) of the stored levels, the shorter contexts of a slice first."""
+        for file in self.files:
+            system, path = fs.FileSystem.from_uri(file)
+            with system.open_input_file(path) as source:
+                for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
+                    for row in batch.to_pylist():
+                        yield row["slice"], Level(row["depth"], *(np.frombuffer(row[k], np.int64) for k in Level._fields[1:]))
+
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Probability of the last byte of each window after the bytes before it."""
+        found = np.full(len(windows), 1 / 256)
+        for level in self.shallow:
+            found = level.refine(windows, found)
+        order = np.argsort(_slice(windows, self.slices), kind="stable")
+        bounds = np.searchsorted(_slice(windows, self.slices)[order], np.arange(self.slices + 1))
+        for number, level in self.deep():
+            own = order[bounds[number]:bounds[number + 1]]
+            found[own] = level.refine(windows[own], found[own])
+        return found
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """log10 probability of each text, given as its symbols."""
+        symbols = np.frombuffer(b"".join(texts), np.uint8)
+        pieces = [(start, *np.unique(windows, return_inverse=True)) for start, windows in _windows(symbols)]
+        distinct, place = np.unique(np.concatenate([p[1] for p in pieces]), return_inverse=True)
+        logs = np.log10(self.probabilities(distinct))[place]
+        ends = np.cumsum([len(t) for t in texts])
+        firsts, total, used = np.r_[0, ends[:-1]] + DEPTH, np.zeros(len(texts)), 0
+        for start, own, inverse in pieces:
+            values = logs[used:used + len(own)][inverse]
+            used += len(own)
+            stop = start + len(values)
+            here = np.flatnonzero((ends > start) & (firsts < stop))
+            # Each text's part of the piece, and the filling after it.
+            cuts = np.column_stack([np.maximum(firsts[here], start), np.minimum(ends[here], stop)]).ravel() - start
+            total[here] += np.add.reduceat(np.append(values, 0.0), cuts)[::2]
         return total
 
 
-def fit_tree(vocabulary: DataFrame, texts: int, depth: int = DEPTH, most_states: int = MOST_STATES) -> SuffixTree:
-    """The tree of a (word, n) table in which ``texts`` texts ended.
+def _slice(windows, slices: int):
+    """The slice of a window: the last three bytes of its context decide."""
+    return (windows >> 8 & 0xFFFFFF) % slices
+
 
-    Every suffix of a context with its next byte is counted. A context stays
-    if its log-likelihood gain over its parent exceeds half the logarithm of
-    its occurrences per distribution entry. ``most_states`` bounds what is
-    sent to the workers; the contexts of greatest gain are kept.
+def fit_tree(texts: DataFrame, depth: int = DEPTH, least_seen: int = LEAST_SEEN) -> SuffixTree:
+    """The tree of a table of one binary column of texts, with contexts of up to ``depth`` bytes.
+
+    Every context that passes the test of :func:`grow` is kept.
     """
-    grams = vocabulary.where("n > 0").select("word", "n").mapInArrow(_grams, "gram binary, n long")
-    grams = grams.groupBy("gram").agg(F.sum("n").alias("n"))
-    every = grams.select(F.explode(F.sequence(F.lit(1), F.length("gram"))).alias("at"), "gram", "n").select(
-        F.expr("substring(gram, at)").alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-    every = every.select("gram", F.expr("substring(gram, 1, length(gram) - 1)").alias("context"), "n")
-    totals = every.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    every = materialize(every.join(totals.where(F.col("total") >= LEAST_SEEN), "context"), "tree_counts")
-    above = every.select(F.col("gram").alias("shorter"), (F.col("n") / F.col("total")).alias("expected"))
-    gains = every.where("length(context) > 0").withColumn("shorter", F.expr("substring(gram, 2)")).join(above, "shorter").groupBy(
-        "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"),
-                       F.first("total").alias("total"), F.first("kinds").alias("kinds"))
-    kept = gains.where(F.col("gain") > F.col("kinds") * F.log("total") / 2).orderBy(F.desc("gain"), "context").limit(most_states)
-    kept = kept.select("context").union(vocabulary.sparkSession.createDataFrame([(bytearray(),), (bytearray(WORD_END),)], "context binary"))
-    table = every.join(F.broadcast(kept.distinct()), "context").select("context", "gram", "n").toArrow()  # most_states contexts
-    counts: dict[bytes, dict[int, int]] = {b"": {}, WORD_END: {}}
-    for context, gram, n in zip(*(table.column(k).to_pylist() for k in range(3))):
-        counts.setdefault(context, {})[gram[-1]] = n
-    if texts:
-        for context in (b"", WORD_END):
-            counts[context][TEXT_END[0]] = texts
-    return SuffixTree(counts)
+    windows = materialize(texts.mapInArrow(_counted, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")),
+                          "text_windows")
+    ends = windows.groupBy(F.col("window").bitwiseAND(_mask(SHALLOW)).alias("window")).agg(F.sum("n").alias("n"))
+    few = ends.toArrow()  # at most 2**24 rows
+    shallow = grow(few.column("window").to_numpy(), few.column("n").to_numpy(), range(min(depth, SHALLOW) + 1), [], least_seen)
+    slices = 1 + windows.count() // SLICE_WINDOWS
+    fields = Level._fields[1:]
+    shared = texts.sparkSession.sparkContext.broadcast(shallow)
+
+    def branches(key: tuple, own: pa.Table) -> pa.Table:
+        levels = grow(own.column("window").to_numpy(), own.column("n").to_numpy(), range(SHALLOW + 1, depth + 1),
+                      shared.value, least_seen)
+        return pa.table({"slice": pa.array([key[0].as_py()] * len(levels), pa.int64()),
+                         "depth": pa.array([level.depth for level in levels], pa.int32()),
+                         **{f: pa.array([getattr(level, f).astype(np.int64).tobytes() for level in levels], pa.binary())
+                            for f in fields}})
+
+    stored = windows.withColumn("slice", F.expr(f"(shiftright(window, 8) & {0xFFFFFF}) % {slices}")).groupBy("slice").applyInArrow(
+        branches, "slice long, depth int, " + ", ".join(f"{f} binary" for f in fields))
+    return SuffixTree(shallow, slices, materialize(stored, "suffix_tree").inputFiles())
+
+
+def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of two kinds: documents with their score as counts over their block's words, and those words."""
+    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
+                        ("ids", pa.binary()), ("counts", pa.binary()), ("id", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
+
+    def rows(size: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, places, learnt = TaskContext.get().partitionId() << 32, 0, {}, np.zeros(1 << 16, np.int64)
+
+        def word_list() -> pa.RecordBatch:
+            return rows(len(places), block=[block] * len(places), id=np.arange(len(places), dtype=np.int32),
+                        word=list(places), n=learnt[:len(places)])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            blocks, ids, counts, symbols, lists = [], [], [], [], []
+            for held_out, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                words = (text or b"").lower().split()
+                symbols.append(_symbols(words))
+                own, times = np.unique(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words)),
+                                       return_counts=True)
+                while len(places) > len(learnt):
+                    learnt = np.append(learnt, np.zeros_like(learnt))
+                if not held_out:
+                    learnt[own] += times
+                blocks.append(block)
+                ids.append(own.tobytes())
+                counts.append(times.astype(np.int32).tobytes())
+                size += len(words)
+                if size >= BLOCK_WORDS:
+                    lists.append(word_list())
+                    block, size, places, learnt = block + 1, 0, {}, np.zeros(1 << 16, np.int64)
+            yield from lists
+            yield rows(batch.num_rows, block=blocks, doc_id=batch.column(0), held_out=batch.column(1), score=scores(symbols),
+                       ids=ids, counts=counts)
+        yield word_list()
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,57 +270,37 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     Columns: doc_id, held_out, n_tokens (words and one end), n_known (those seen
     in learning), train_tokens, base_score (log10 probability under smoothed
     word frequencies) and score (under the suffix tree). Null texts count as
-    empty and hold only their end.
+    empty and hold only their end. Other columns are not read.
     """
-    tokens = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out.alias("held_out"),
-                                     F.col(text).cast("binary").alias("text")).mapInArrow(_tokenised, TOKENS), "text_tokens")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out.alias("held_out"),
+                        F.col(text).cast("binary").alias("text"))
+    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(texts.where("NOT held_out").select("text")))
+    tokens = materialize(texts.mapInArrow(_tokenised(lambda symbols: tree.value.scores(symbols)), TOKENS), "text_tokens")
     words = tokens.where("word IS NOT NULL").select("block", "id", "word", "n")
     texts = tokens.where("word IS NULL")
-    vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0"), "vocabulary")
     ended = texts.where("NOT held_out").count()
-    known, learnt, once, twice = vocabulary.agg(
-        F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(F.col("n") == k) for k in (1, 2))).first()
+    known, learnt = vocabulary.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
     known, learnt = known + (ended > 0), learnt + ended
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(vocabulary, ended))
     floor = log10(learnt + BASE_PRIOR * (known + 1))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[bytes, float] = {}
-        for batch in batches:
-            if len(remembered) > 1_000_000:
-                remembered.clear()
-            values = [tree.value.word_score(w, remembered) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.float64())],
-                                             ["word", "total", "score"])
-
-    spelled = materialize(vocabulary.mapInArrow(scored, "word binary, total long, score double"), "word_scores")
-    # Learned words give up a discount; what they free goes to unseen words by their spelling.
-    discount = once / (once + 2 * twice) if once else 0.0
-    covered = spelled.where("total > 0").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] or 0.0
-    freed = log10(max(discount * known, BASE_PRIOR) / (learnt + BASE_PRIOR)) - log10(max(1 - covered, 1e-9))
-    score = F.when(F.col("total") > 0, F.log10((F.col("total") - discount * 0.999) / learnt if learnt else F.lit(1.0))).otherwise(
-        F.col("score") + (freed if learnt else 0.0))
-    end_score = log10(max(ended - discount * 0.999, BASE_PRIOR) / learnt) if learnt else -log10(256)
-    returned = words.select("block", "id", "word").join(spelled.withColumn("score", score), "word").select(
-        F.col("block").alias("list"), F.col("id").alias("place"), "total", "score")
+    returned = words.select("block", "id", "word").join(vocabulary, "word").select(
+        F.col("block").alias("list"), F.col("id").alias("place"), "total")
 
     def summed(documents: pa.Table, own: pa.Table) -> pa.Table:
-        order = own.column("place").to_numpy()
-        seen, score = np.zeros(len(order), np.int64), np.zeros(len(order))
-        seen[order], score[order] = own.column("total").to_numpy(), own.column("score").to_numpy()
-        base = np.log10(seen + BASE_PRIOR) - floor
+        lists = [np.frombuffer(ids, np.int32) for ids in documents.column("ids").to_pylist()]
+        seen = np.zeros(1 + max((int(ids[-1]) for ids in lists if len(ids)), default=0), np.int64)
+        seen[own.column("place").to_numpy()] = own.column("total").to_numpy()
         out = []
-        for ids, counts in zip(documents.column("ids").to_pylist(), documents.column("counts").to_pylist()):
-            at, times = np.frombuffer(ids, np.int32), np.frombuffer(counts, np.int32)
-            out.append((int(times.sum()) + 1, int(times[seen[at] > 0].sum()) + (ended > 0),
-                        float(times @ base[at]) + log10(ended + BASE_PRIOR) - floor,
-                        float(times @ score[at]) + end_score))
-        n_tokens, n_known, base_score, tree_score = zip(*out) if out else ((), (), (), ())
+        for ids, counts in zip(lists, documents.column("counts").to_pylist()):
+            found, times = seen[ids], np.frombuffer(counts, np.int32)
+            out.append((int(times.sum()) + 1, int(times[found > 0].sum()) + (ended > 0),
+                        float(times @ (np.log10(found + BASE_PRIOR) - floor)) + log10(ended + BASE_PRIOR) - floor))
+        n_tokens, n_known, base_score = zip(*out) if out else ((), (), ())
         return pa.table({"doc_id": documents.column("doc_id"), "held_out": documents.column("held_out"),
                          "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
                          "train_tokens": pa.array([learnt] * len(out), pa.int64()),
-                         "base_score": pa.array(base_score, pa.float64()), "score": pa.array(tree_score, pa.float64())})
+                         "base_score": pa.array(base_score, pa.float64()), "score": documents.column("score")})
 
-    return texts.select("block", "doc_id", "held_out", "ids", "counts").groupBy("block").cogroup(
+    return texts.select("block", "doc_id", "held_out", "score", "ids", "counts").groupBy("block").cogroup(
         returned.groupBy("list")).applyInArrow(
         summed, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

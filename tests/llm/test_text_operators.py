@@ -5,6 +5,7 @@ All texts, credentials and personal data below are made up for these tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import random
 import re
@@ -20,6 +21,7 @@ from eventloom.llm import (
     mixing,
     near_dedup,
     personal_data,
+    queries,
     secret_scan,
     sharding,
     suffix_tree,
@@ -172,10 +174,52 @@ def test_text_scores_count_words_as_stated(rows, docs, empty):
     assert suffix_tree.score_texts(empty, held_out).count() == 0
 
 
-def test_suffix_tree_distributions_sum_to_one():
-    tree = suffix_tree.SuffixTree({b"": {97: 5, 98: 1}, b"a": {98: 9}, b"ba": {97: 3, 99: 1}})
-    for context in (b"", b"a", b"xba"):
-        assert sum(10 ** tree.log_probability(tree.longest(context), c) for c in range(256)) == pytest.approx(1)
+def likelihood(learnt: list[str], text: str, least_seen: int, depth: int) -> float:
+    """log10 probability of a text by the definition of the suffix tree, one context at a time."""
+    from math import log, log10
+
+    def symbols(t: str) -> bytes:
+        return bytes(depth) + b"".join(w + b" " for w in t.encode().lower().split()) + b"\n"
+
+    seen = defaultdict(Counter)
+    for line in map(symbols, learnt):
+        for at in range(depth, len(line)):
+            for k in range(depth + 1):
+                seen[line[at - k:at]][line[at]] += 1
+
+    def smoothed(context: bytes, byte: int) -> float:
+        shorter = smoothed(context[1:], byte) if context else 1 / 256
+        if not is_state(context):
+            return shorter
+        own = seen[context]
+        return (own[byte] + len(own) * shorter) / (own.total() + len(own))
+
+    @functools.cache
+    def is_state(context: bytes) -> bool:
+        own, total = seen[context], seen[context].total()
+        if not context or total < least_seen:
+            return not context
+        return sum(n * log(n / total / smoothed(context[1:], c)) for c, n in own.items()) > len(own) * log(total) / 2
+
+    line = symbols(text)
+    return sum(log10(smoothed(line[at - depth:at], line[at])) for at in range(depth, len(line)))
+
+
+def test_suffix_tree_scores_equal_their_definition(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SLICE_WINDOWS", 300)
+    monkeypatch.setattr(suffix_tree, "PIECE", 1000)
+    texts = [prose(seed, 60) for seed in range(30)] + ["", "a\x00b", "river"]
+    table = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(3)
+    tree = suffix_tree.fit_tree(table, least_seen=5)
+    asked = [prose(99, 200), "", "stone river stone", "river stone stone", "\x00", "ÿ zzz"]
+    got = tree.scores([suffix_tree._symbols(t.encode().lower().split()) for t in asked])
+    assert tree.slices > 1 and len(set(got[2:4])) == 2  # the order of words counts
+    assert list(got) == pytest.approx([likelihood(texts, t, 5, suffix_tree.DEPTH) for t in asked])
+
+
+def test_suffix_tree_beats_word_frequencies_on_texts_not_learned(spark, sf_dir):
+    got = queries.text_likelihoods(spark, sf_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert got[0] > got[1]
 
 
 def test_archives_return_every_page(spark, tmp_path):
