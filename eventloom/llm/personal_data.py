@@ -35,24 +35,42 @@ CONTEXT = 60
 TRUSTED, LEAST_SEEDS = 0.8, 3
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each, by adding sums of ever longer runs."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(sums, lambda total, at: total + F.coalesce(
+        F.get(sums, at - F.call_function("shiftleft", F.lit(1), step)), F.lit(0))))
+
+
 def located(text: Column, pattern: str) -> Column:
     """(start, end, value, before) of each match, in code points; ``before`` is the text just ahead."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(values, F.split(text, pattern, -1), lambda v, gap: F.struct(v.alias("value"), gap.alias("gap")))
-    spans = "array<struct<start:int,end:int,value:string,before:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
-        first = done["at"] + F.char_length(pair["gap"])
-        last = first + F.char_length(pair["value"])
-        span = F.struct(first.alias("start"), last.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(matches: Column) -> Column:
+        ends = running_sums(F.transform(matches, lambda m: F.char_length(m["gap"]) + F.char_length(m["value"])))
+        return F.zip_with(matches, ends, lambda m, end: F.struct(
+            (end - F.char_length(m["value"])).alias("start"), end.alias("end"), m["value"].alias("value"),
+            F.right(m["gap"], F.lit(CONTEXT)).alias("before")))
+
+    # The last gap follows the last match and has no value. Matches are named once, so that they are looked for once.
+    matched = F.array(F.filter(pairs, lambda p: p["value"].isNotNull()))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.get(F.transform(matched, placed), F.lit(0))) \
+        .otherwise(F.array().cast("array<struct<start:int,end:int,value:string,before:string>>"))
+
+
+def overlaps(spans: Column, span: Column) -> Column:
+    """Whether one of ``spans``, in order and apart from each other, overlaps ``span``."""
+    def halve(low_high: Column, _: Column) -> Column:
+        low, high = low_high["low"], low_high["high"]
+        middle = F.floor((low + high) / 2).cast("int")
+        later = (low < high) & (F.get(spans, middle)["end"] <= span["start"])
+        return F.struct(F.when(later, middle + 1).otherwise(low).alias("low"),
+                        F.when(later | (low >= high), high).otherwise(middle).alias("high"))
 
-    # The last gap follows the last match and has no value.
-    matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(matched, start, add, lambda done: done["spans"])) \
-        .otherwise(F.array().cast(spans))
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int"))
+    first = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve, lambda s: s["low"])
+    return F.coalesce(F.get(spans, first)["start"] < span["end"], F.lit(False))
 
 
 def luhn_holds(digits: Column) -> Column:
@@ -122,17 +140,17 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     body = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(doc_id).alias("doc_id"), *(located(body, PATTERNS[k]).alias(k) for k in KINDS),
                         located(body, CANDIDATE).alias("candidate"))
-    exact = F.concat(*(_exact(rank, kind) for rank, kind in enumerate(KINDS)))
-    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", exact.alias("exact"), "candidate")
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "candidate",
+                         *(_exact(rank, kind).alias(kind) for rank, kind in enumerate(KINDS)))
 
     def described(span: Column) -> Column:
-        over = F.filter("exact", lambda e: (e["start"] < span["end"]) & (e["end"] > span["start"]))
+        kind = F.coalesce(*(F.when(overlaps(F.col(k), span), rank) for rank, k in enumerate(KINDS)), F.lit(-1))
         word = F.lower(F.regexp_extract(span["before"], r"(\p{L}++)[^\p{L}\s]*+\s*+$", 1))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"),
-                        word.alias("word"), F.coalesce(F.get(over, F.lit(0))["rank"], F.lit(-1)).alias("kind"))
+                        word.alias("word"), kind.alias("kind"))
 
-    rows = materialize(found.select("row", "doc_id", "exact", F.transform("candidate", described).alias("candidates")),
-                       "personal_data")
+    rows = materialize(found.select("row", "doc_id", F.concat(*KINDS).alias("exact"),
+                                    F.transform("candidate", described).alias("candidates")), "personal_data")
     more = _discovered(rows.where("size(candidates) > 0").select("row", "candidates"))
     return rows.join(more, "row", "left").select(
         "doc_id", F.concat("exact", F.coalesce("found", F.array().cast("array<struct<rank:int,start:int,end:int>>"))).alias("spans"))

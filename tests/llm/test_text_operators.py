@@ -222,6 +222,13 @@ def test_suffix_tree_beats_word_frequencies_on_texts_not_learned(spark, sf_dir):
     assert got[0] > got[1]
 
 
+def test_personal_data_places_thousands_of_matches(spark):
+    text = " ".join(f"é a{i}@b.com or +1 555 {i:07d}" for i in range(3000))  # made up
+    spans = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    for rank, pattern in ((0, r"a\d+@b\.com"), (3, r"\+1 555 \d+")):
+        assert [(s.start, s.end) for s in spans if s["rank"] == rank] == [m.span() for m in re.finditer(pattern, text)]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (6, "x", long)]
