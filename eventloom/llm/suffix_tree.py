@@ -36,8 +36,10 @@ from eventloom.session import materialize
 DEPTH, LEAST_SEEN = 6, 5
 # States of up to this depth are held by every task: at most 2**24 windows.
 SHALLOW = 2
-# Windows of a slice of the tree, and bytes of text whose windows are built at once.
-SLICE_WINDOWS, PIECE = 500_000, 4_000_000
+# Windows of a slice of the tree, and distinct windows that a task counts before it passes them on.
+SLICE_WINDOWS, MOST_HELD = 500_000, 3_000_000
+# Bytes of text whose windows are built at once, and that are scored in one pass over the stored tree.
+PIECE, RUN = 2_000_000, 16_000_000
 # A block of word lists closes after so many words.
 BLOCK_WORDS = 2_000_000
 BASE_PRIOR = 0.1
@@ -118,29 +120,41 @@ def _windows(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield start, windows
 
 
+def _runs(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts of RUN bytes and more together."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= RUN:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _merged(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    own, place = np.unique(windows, return_inverse=True)
+    return own, np.bincount(place, counts, len(own)).astype(np.int64)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct window of a piece of text, and how often it occurs."""
-    def held(texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        symbols = np.frombuffer(b"".join(texts), np.uint8)
-        ends = np.cumsum([len(t) for t in texts])
+    """Windows and how often they occur; few come more than once."""
+    texts = (_symbols((text.as_py() or b"").lower().split()) for batch in batches for text in batch.column(0))
+    held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for run in _runs(texts):
+        symbols = np.frombuffer(b"".join(run), np.uint8)
         # The filling before a text is context only.
         inside = np.ones(len(symbols), bool)
         for back in range(DEPTH):
-            inside[np.r_[0, ends[:-1]] + back] = False
+            inside[np.cumsum([0, *map(len, run[:-1])]) + back] = False
         for start, windows in _windows(symbols):
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in np.unique(
-                windows[inside[start:start + len(windows)]], return_counts=True)], ["window", "n"])
-
-    texts, size = [], 0
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            texts.append(_symbols((text or b"").lower().split()))
-            size += len(texts[-1])
-            if size >= 4 * PIECE:
-                yield from held(texts)
-                texts, size = [], 0
-    if texts:
-        yield from held(texts)
+            found = np.unique(windows[inside[start:start + len(windows)]], return_counts=True)
+            held = _merged(*(np.concatenate(pair) for pair in zip(held, found)))
+            if len(held[0]) > MOST_HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in held], ["window", "n"])
+                held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(v) for v in held], ["window", "n"])
 
 
 class SuffixTree(NamedTuple):
@@ -173,7 +187,10 @@ class SuffixTree(NamedTuple):
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text, given as its symbols."""
         symbols = np.frombuffer(b"".join(texts), np.uint8)
-        pieces = [(start, *np.unique(windows, return_inverse=True)) for start, windows in _windows(symbols)]
+        pieces = []
+        for start, windows in _windows(symbols):
+            own, inverse = np.unique(windows, return_inverse=True)
+            pieces.append((start, own, inverse.astype(np.int32)))
         distinct, place = np.unique(np.concatenate([p[1] for p in pieces]), return_inverse=True)
         logs = np.log10(self.probabilities(distinct))[place]
         ends = np.cumsum([len(t) for t in texts])
@@ -240,10 +257,11 @@ def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterato
         for batch in batches:
             if not batch.num_rows:
                 continue
-            blocks, ids, counts, symbols, lists = [], [], [], [], []
-            for held_out, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = (text or b"").lower().split()
-                symbols.append(_symbols(words))
+            blocks, ids, counts, lists = [], [], [], []
+            texts = (_symbols((text.as_py() or b"").lower().split()) for text in batch.column(2))
+            scored = np.concatenate([scores(run) for run in _runs(texts)])
+            for held_out, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+                words = (text.as_py() or b"").lower().split()
                 own, times = np.unique(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words)),
                                        return_counts=True)
                 while len(places) > len(learnt):
@@ -258,7 +276,7 @@ def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterato
                     lists.append(word_list())
                     block, size, places, learnt = block + 1, 0, {}, np.zeros(1 << 16, np.int64)
             yield from lists
-            yield rows(batch.num_rows, block=blocks, doc_id=batch.column(0), held_out=batch.column(1), score=scores(symbols),
+            yield rows(batch.num_rows, block=blocks, doc_id=batch.column(0), held_out=batch.column(1), score=scored,
                        ids=ids, counts=counts)
         yield word_list()
     return run
