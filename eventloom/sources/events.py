@@ -94,6 +94,7 @@ def parsed_columns(events: DataFrame) -> DataFrame:
             .withColumn("session_id", P.string_prop(F.col("_props"), "$session_id"))
             .withColumn("language", P.string_prop(F.col("_props"), "$language"))
             .withColumn("url", P.string_prop(F.col("_props"), "url"))
+            .withColumn("referrer", P.string_prop(F.col("_props"), "referrer"))
             .withColumn("device", P.string_prop(F.col("_props"), "device"))
             .withColumn("browser", P.string_prop(F.col("_props"), "browser"))
             .withColumn("revenue", P.number_prop(F.col("_props"), "$revenue"))
