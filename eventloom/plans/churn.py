@@ -133,28 +133,29 @@ def run_user_suggestions(spark: SparkSession, tables_dir: str, data_end=REPORT_A
     return CH.user_suggestions(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end)
 
 
-def _attributed(spark: SparkSession, tables_dir: str, attributions: DataFrame | None) -> DataFrame:
-    """Attributions of real events: the given ones, else those of a newly trained sequence model."""
+def _attributed(spark: SparkSession, tables_dir: str, attributions: DataFrame | None,
+                model_dir: str | None) -> DataFrame:
+    """Attributions of real events: the given ones, else those of the sequence model in ``model_dir``, trained if it is not there."""
     from eventloom.operators.sequences import END, MASK, START
     from eventloom.plans.models import run_event_attributions
     if attributions is None:
-        attributions = materialize(run_event_attributions(spark, tables_dir), "event_attributions")
+        attributions = materialize(run_event_attributions(spark, tables_dir, model_dir=model_dir), "event_attributions")
     return attributions.where(~F.col("event").isin(MASK, START, END))
 
 
 def run_user_risk_profile(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_OF,
-                          attributions: DataFrame | None = None) -> DataFrame:
-    """Risk profile of every user that the sequence model scored."""
+                          attributions: DataFrame | None = None, model_dir: str | None = None) -> DataFrame:
+    """Risk profile of every user that the sequence model scored; see :func:`_attributed` for ``model_dir``."""
     return CH.user_risk_profile(sequence_tiers(spark, tables_dir), user_events(spark, tables_dir), data_end,
-                                _attributed(spark, tables_dir, attributions))
+                                _attributed(spark, tables_dir, attributions, model_dir))
 
 
 def risk_snapshot_rows(spark: SparkSession, tables_dir: str, snapshot_date=REPORT_AS_OF,
-                       attributions: DataFrame | None = None) -> DataFrame:
+                       attributions: DataFrame | None = None, model_dir: str | None = None) -> DataFrame:
     from eventloom.sources.events import as_date
     tiers = sequence_tiers(spark, tables_dir)
     ev = user_events(spark, tables_dir)
-    profiles = CH.user_risk_profile(tiers, ev, snapshot_date, _attributed(spark, tables_dir, attributions))
+    profiles = CH.user_risk_profile(tiers, ev, snapshot_date, _attributed(spark, tables_dir, attributions, model_dir))
     suggestions = CH.user_suggestions(tiers, ev, snapshot_date)
     return CH.risk_snapshot(tiers, profiles, suggestions, as_date(snapshot_date))
 
@@ -167,12 +168,13 @@ def write_snapshot(rows: DataFrame, path: str) -> None:
 
 
 def run_risk_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=REPORT_AS_OF,
-                      out_path: str | None = None, attributions: DataFrame | None = None) -> DataFrame:
+                      out_path: str | None = None, attributions: DataFrame | None = None,
+                      model_dir: str | None = None) -> DataFrame:
     """Builds the snapshot rows, writes them over the same snapshot date only
     (stamped with ``computed_at``) and returns them."""
     from eventloom.session import scratch_path
     from eventloom.sources.events import as_date
-    rows = risk_snapshot_rows(spark, tables_dir, snapshot_date, attributions)
+    rows = risk_snapshot_rows(spark, tables_dir, snapshot_date, attributions, model_dir)
     path = out_path or scratch_path(spark, "risk_snapshots")
     write_snapshot(rows, path)
     return (spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(as_date(snapshot_date)))

@@ -96,6 +96,8 @@ def sequence_training(spark: SparkSession, tables_dir: str, data_end=REPORT_AS_O
     base = model_dir or scratch_path(spark, "models")
     model, test, holdout = ML.train_sequence_model(examples, split, path=os.path.join(base, "sequence_lr"))
     vocab.write.mode("overwrite").parquet(os.path.join(base, "sequence_vocab"))
+    ML.sequence_weights(model).write.mode("overwrite").parquet(os.path.join(base, "sequence_weights"))
+    ML.background_sequences(examples).write.mode("overwrite").parquet(os.path.join(base, "sequence_background"))
     tag = F.lit("sequence").alias("model")
     calibrated = EV.calibrate(test.select(*USER, tag, "label", "probability"),
                               holdout=holdout.select(*USER, tag, "label", "probability"))
@@ -156,13 +158,24 @@ def top_users(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
+def explained_users(spark: SparkSession, base: str, scores: DataFrame, examples: DataFrame, max_users: int) -> DataFrame:
+    """Event attributions of each project's ``max_users`` highest scores, with the weights and background stored under ``base``."""
+    weights, background = (spark.read.parquet(os.path.join(base, name)) for name in ("sequence_weights", "sequence_background"))
+    return ML.sequence_attributions(weights, background, examples, top_users(scores, max_users))
+
+
 def run_event_attributions(spark: SparkSession, tables_dir: str, max_users: int = 500,
                            model_dir: str | None = None) -> DataFrame:
     """Shapley attribution of each position's event to the sequence churn
-    score, for each project's ``max_users`` highest-risk users."""
-    model, vocab, *_ = sequence_training(spark, tables_dir, model_dir=model_dir)
-    scores, examples = serving_scores(spark, tables_dir, model, vocab)
-    return ML.sequence_attributions(model, examples, top_users(scores, max_users))
+    score, against sampled sequences, for each project's ``max_users``
+    highest-risk users. Uses the sequence model saved in ``model_dir``, and
+    trains one first when there is none."""
+    base = model_dir or scratch_path(spark, "models")
+    if not path_exists(spark, os.path.join(base, "sequence_background", "_SUCCESS")):  # written last
+        sequence_training(spark, tables_dir, model_dir=base)
+    model = PipelineModel.load(os.path.join(base, "sequence_lr"))
+    scores, examples = serving_scores(spark, tables_dir, model, spark.read.parquet(os.path.join(base, "sequence_vocab")))
+    return explained_users(spark, base, scores, examples, max_users)
 
 
 def run_nightly_churn_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=REPORT_AS_OF,
@@ -183,7 +196,7 @@ def run_nightly_churn_snapshot(spark: SparkSession, tables_dir: str, snapshot_da
                               holdout=holdout)
     tiers = CH.risk_tiers(calibrated.select(*USER, "model", F.col("calibrated").alias("probability")))
     ev = user_events(spark, tables_dir)
-    attributions = ML.sequence_attributions(model, examples, top_users(raw, max_users)).where(
+    attributions = explained_users(spark, base, raw, examples, max_users).where(
         ~F.col("event").isin(SQ.MASK, SQ.START, SQ.END))
     profiles = CH.user_risk_profile(tiers, ev, snapshot_date, attributions)
     suggestions = CH.user_suggestions(tiers, ev, snapshot_date)

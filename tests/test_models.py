@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from eventloom.operators import evaluation as EV
 from eventloom.operators import forecast as FC
 from eventloom.operators import models as ML
 from eventloom.operators import revenue as RV
+from eventloom.plans import churn as PC
 from eventloom.plans import models as PM
 
 
@@ -69,22 +72,56 @@ def test_newest_tokens_are_kept(spark):
     assert kept(True) == ["old", "old", "old", "new", "[END]"]
 
 
-def test_attributions_sum_to_logit_difference(spark, sf_dir, tmp_path):
-    model, vocab, *_ = PM.sequence_training(spark, sf_dir, model_dir=str(tmp_path))
-    scores, examples = PM.serving_scores(spark, sf_dir, model, vocab)
-    users = PM.top_users(scores, 3)
-    attr = ML.sequence_attributions(model, examples, users)
-    # logit(x) - logit(x with no words) = sum of position values
-    blank = examples.join(users.select("project_id", "user_id"), ["project_id", "user_id"])
-    full = model.transform(blank.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
-    empty = model.transform(blank.withColumn("words", F.array().cast("array<string>"))
-                            .withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
-    def logits(df):
-        return {(r.project_id, r.user_id): float(r.rawPrediction[1]) for r in df.collect()}
-    lf, le = logits(full), logits(empty)
-    sums = {(r.project_id, r.user_id): r.s for r in attr.groupBy("project_id", "user_id").agg(F.sum("value").alias("s")).collect()}
-    for k, s in sums.items():
-        assert s == pytest.approx(lf[k] - le[k], abs=1e-6)
+def test_attributions_equal_the_mean_over_all_orders(spark):
+    """Small made-up weights and sequences, one name with a space, a short and a repeated background."""
+    one = {"a": 0.5, "b": -1.0, "c d": 2.0}
+    two = {("a", "b"): 1.5, ("b", "c d"): -0.7, ("c d", "a"): 0.3, ("b", "b"): 0.9, ("a", "a"): -0.4}
+    users = {"u": ["a", "b", "c d", "a"], "v": ["b"], "w": ["?", "b", "b"]}
+    background = [["b", "b", "a", "c d", "a"], ["a"], ["a"]]
+
+    def score(words):
+        return sum(one.get(w, 0.0) for w in words) + sum(two.get(p, 0.0) for p in pairwise(words))
+
+    weights = spark.createDataFrame([(w, None, x) for w, x in one.items()] + [(*p, x) for p, x in two.items()],
+                                    "word string, following string, weight double")
+    rows = ML.sequence_attributions(
+        weights, spark.createDataFrame([(b,) for b in background], "words array<string>"),
+        spark.createDataFrame([(1, u, w) for u, w in users.items()], "project_id long, user_id string, words array<string>"),
+        spark.createDataFrame([(1, u) for u in users], "project_id long, user_id string")).collect()
+    got = {(r.user_id, r.position): r.value for r in rows}
+    for user, words in users.items():
+        value = [0.0] * len(words)
+        orders = list(permutations(range(len(words))))
+        for base in background:
+            for order in orders:
+                now = [base[k] if k < len(base) else None for k in range(len(words))]
+                for k in order:
+                    before, now[k] = score(now), words[k]
+                    value[k] += (score(now) - before) / len(orders) / len(background)
+        assert [got.pop((user, k)) for k in range(len(words))] == pytest.approx(value)
+    assert not got
+
+
+def test_saved_model_explains_its_own_scores(spark, sf_dir, tmp_path):
+    base = str(tmp_path)
+    attributions = PM.run_event_attributions(spark, sf_dir, 3, base)
+    model = PM.PipelineModel.load(f"{base}/sequence_lr")
+    saved = os.path.getmtime(f"{base}/sequence_lr/metadata")
+    _, examples = PM.serving_scores(spark, sf_dir, model, spark.read.parquet(f"{base}/sequence_vocab"))
+    sums = {(r.project_id, r.user_id): r.s for r in attributions.groupBy(*PM.USER).agg(F.sum("value").alias("s")).collect()}
+    chosen = examples.where(F.concat_ws("|", *PM.USER).isin([f"{p}|{u}" for p, u in sums]))
+    background = spark.read.parquet(f"{base}/sequence_background")
+    cut = chosen.crossJoin(background.withColumnRenamed("words", "drawn")).withColumn("words", F.slice("drawn", 1, F.size("words")))
+
+    def log_odds(rows):
+        scored = model.transform(rows).select(*PM.USER, ML.vector_to_array("rawPrediction")[1].alias("x"))
+        return {(r.project_id, r.user_id): r.x for r in scored.groupBy(*PM.USER).agg(F.avg("x").alias("x")).collect()}
+    own, others = log_odds(chosen), log_odds(cut)
+    assert sums and all(s == pytest.approx(own[k] - others[k], abs=1e-6) for k, s in sums.items())
+
+    profiles = PC.run_user_risk_profile(spark, sf_dir, model_dir=base).where("attributions IS NOT NULL").collect()
+    assert os.path.getmtime(f"{base}/sequence_lr/metadata") == saved  # not trained again
+    assert profiles and all(sum(a.pct for a in r.attributions) == pytest.approx(100) for r in profiles if any(a.pct for a in r.attributions))
 
 
 def _planted_days(spark, days=180, projects=3):
