@@ -81,3 +81,24 @@ def test_compacting_again_changes_nothing_and_unfinished_work_stays_unseen(spark
     assert sorted(map(str, CP.compact_rollups(log, path).collect())) == first
     day = next(p for p in (tmp_path / "rollups" / "generation-000000001").iterdir() if p.name.startswith("date="))
     assert dt.date.fromisoformat(day.name[5:]) and len(list(day.glob("*.parquet"))) == 1
+
+
+def test_live_windows_do_not_depend_on_the_batches(spark, tmp_path):
+    """Made-up events around midnight, with late and repeated ones, in three batches."""
+    midnight = dt.datetime(2024, 5, 2, tzinfo=dt.timezone.utc)
+    rows = [(f"e{k}", k % 2, "" if k % 7 == 0 else f"u{k % 5}", "view", "{}", "", "", midnight + dt.timedelta(seconds=(k * 37) % 900 - 400.5), midnight)
+            for k in range(60)]
+    log = str(tmp_path / "log")
+    for part in (rows[:25], rows[20:45], rows[40:] + rows[:3]):
+        spark.createDataFrame(part, ST.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        ST.live_activity(ST.event_log_stream(spark, log, "*.parquet"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    want = defaultdict(lambda: [0, set()])
+    for row in rows:
+        second = (row[7] - midnight).total_seconds()
+        for start in range(-800, 700, 10):
+            if start <= second < start + 300:
+                want[row[1], midnight + dt.timedelta(seconds=start)][0] += 1
+                want[row[1], midnight + dt.timedelta(seconds=start)][1].add(row[2])
+    got = {(r.project_id, r.window_start.astimezone(dt.timezone.utc)): (r.events, r.online_users)
+           for r in ST.read_live_activity(spark, str(tmp_path / "out")).collect()}
+    assert got == {k: (n, len(users)) for k, (n, users) in want.items()}
