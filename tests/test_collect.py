@@ -5,6 +5,7 @@ import json
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def test_stops_and_repeated_batches_change_no_figure(spark, sf_dir, tmp_path):
     assert ST.read_event_table(spark, table).count() == accepted.count()
 
 
+@pytest.mark.parametrize("job", [PI.run_collect_events])
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf_dir, tmp_path, job):
+    (tmp_path / "files").mkdir()
+    for name in ("track_requests", "api_keys", "topic_messages", "event_log"):
+        rows = pq.read_table(f"{sf_dir}/{name}.parquet")
+        rows = rows if name == "api_keys" else rows.slice(0, 40)
+        (tmp_path / "folders" / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(rows, tmp_path / "files" / f"{name}.parquet")
+        pq.write_table(rows.slice(0, 25), tmp_path / "folders" / f"{name}.parquet" / "part-0.parquet")
+        pq.write_table(rows.slice(25), tmp_path / "folders" / f"{name}.parquet" / "part-1.parquet")
+    want = sorted(map(str, job(spark, str(tmp_path / "files")).collect()))
+    assert want and sorted(map(str, job(spark, str(tmp_path / "folders")).collect())) == want
+
+
 def test_a_topic_without_events_has_no_figures(spark, tmp_path):
     IK.publish(spark.createDataFrame([("1", '{"cut": ')], "key string, value string"), str(tmp_path / "topic"))  # made-up damage
     ST.collect_events(ST.topic_stream(spark, str(tmp_path / "topic")), *(str(tmp_path / name) for name in ("a", "b", "c")))
