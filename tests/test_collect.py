@@ -60,7 +60,7 @@ def test_stops_and_repeated_batches_change_no_figure(spark, sf_dir, tmp_path):
     assert ST.read_event_table(spark, table).count() == accepted.count()
 
 
-@pytest.mark.parametrize("job", [PI.run_collect_events])
+@pytest.mark.parametrize("job", [PI.run_collect_events, PI.run_event_store_ingest, PI.run_stream_live_activity])
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf_dir, tmp_path, job):
     (tmp_path / "files").mkdir()
     for name in ("track_requests", "api_keys", "topic_messages", "event_log"):
