@@ -173,3 +173,12 @@ def test_nightly_snapshot_rows_are_complete_and_consistent(spark, sf_dir, tmp_pa
         assert r.computed_at is not None and str(r.snapshot_date) == "2024-06-30"
     stored = spark.read.parquet(str(tmp_path / "snap"))
     assert stored.select("snapshot_date").distinct().count() > 1
+
+
+def test_training_rows_from_written_labels_are_the_same(spark, sf_dir):
+    events = PC.user_events(spark, sf_dir)
+    known = PM.materialize(PM.FE.churn_labels(events, PM.REPORT_AS_OF).where("label_mature"), "labels")
+    columns = [*PM.USER, "churned", *ML.CHURN_FEATURES]  # exact values, whatever the order of the rows
+    want = PM.FE.churn_training_set(events, PM.REPORT_AS_OF).where("label_mature").select(*columns).collect()
+    got = PM.FE.churn_training_set(events, PM.REPORT_AS_OF, labels=known).select(*columns).collect()
+    assert want and sorted(map(str, got)) == sorted(map(str, want))
