@@ -182,3 +182,11 @@ def test_training_rows_from_written_labels_are_the_same(spark, sf_dir):
     want = PM.FE.churn_training_set(events, PM.REPORT_AS_OF).where("label_mature").select(*columns).collect()
     got = PM.FE.churn_training_set(events, PM.REPORT_AS_OF, labels=known).select(*columns).collect()
     assert want and sorted(map(str, got)) == sorted(map(str, want))
+
+
+
+def test_stored_scores_are_read_back_and_not_computed_again(spark, tmp_path):
+    rows = spark.createDataFrame([(1, f"u{k}", float(k % 2), *[float(k)] * 8) for k in range(8)], ["project_id", "user_id", "label", *ML.CHURN_FEATURES])
+    model = ML.Pipeline(stages=[ML.VectorAssembler(inputCols=ML.CHURN_FEATURES, outputCol="features"), ML.LogisticRegression()]).fit(rows)
+    scored = ML.score_users(rows, model, "made-up", path=str(tmp_path / "scores"))
+    assert scored.count() == 8 and scored.inputFiles() and all(str(tmp_path) in name for name in scored.inputFiles())
