@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,17 @@ def test_churn_label_where_the_window_ends_within_a_day(spark):
                                    "project_id long, user_id string, timestamp timestamp")
     rows = {r.user_id: (r.obs_events, r.churned) for r in churn_labels(events, "2024-06-30").collect()}
     assert rows == {"left": (3, 1), "stayed": (3, 0), "late": (3, 1)}
+
+
+def test_profiles_read_the_events_once(spark):
+    at = dt.datetime(2024, 1, 1)
+    # made up for this test
+    names = ["b", "a", "a", "c", "b", "a"]
+    events = spark.createDataFrame([(1, "u", name, at + dt.timedelta(days=k)) for k, name in enumerate(names)],
+                                   "project_id long, user_id string, event_name string, timestamp timestamp")
+    tiers = spark.range(2).selectExpr("1L AS project_id", "IF(id = 0, 'u', 'v') AS user_id")
+    profiles = CH.user_risk_profile(tiers, events, at + dt.timedelta(days=9))
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    u, v = sorted(profiles.collect(), key=lambda r: r.user_id)
+    assert (u.cohort_size, u.idle_days, u.total_events, [tuple(t) for t in u.top_events]) == (2, 4, 6, [("a", 3), ("b", 2), ("c", 1)])
+    assert (v.cohort_size, v.idle_days, v.total_events, v.top_events) == (2, None, 0, [])
