@@ -190,3 +190,16 @@ def test_stored_scores_are_read_back_and_not_computed_again(spark, tmp_path):
     model = ML.Pipeline(stages=[ML.VectorAssembler(inputCols=ML.CHURN_FEATURES, outputCol="features"), ML.LogisticRegression()]).fit(rows)
     scored = ML.score_users(rows, model, "made-up", path=str(tmp_path / "scores"))
     assert scored.count() == 8 and scored.inputFiles() and all(str(tmp_path) in name for name in scored.inputFiles())
+
+
+def test_report_measures_only_the_tested_users(spark, monkeypatch):
+    class Measured(Exception):
+        pass
+
+    def training_set(events, data_end, labels):
+        raise Measured([r.user_id for r in labels.collect()])
+    monkeypatch.setattr(PM.FE, "churn_training_set", training_set)
+    labels = spark.range(5).selectExpr("1L AS project_id", "string(id) AS user_id")
+    with pytest.raises(Measured) as measured:
+        PM.write_evaluation_report(None, labels.where("user_id = '3'"), labels, None, "")
+    assert measured.value.args[0] == ["3"]
