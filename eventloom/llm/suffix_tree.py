@@ -37,9 +37,9 @@ DEPTH, LEAST_SEEN = 6, 5
 # States of up to this depth are held by every task: at most 2**24 windows.
 SHALLOW = 2
 # Windows of a slice of the tree, and distinct windows that a task counts before it passes them on.
-SLICE_WINDOWS, MOST_HELD = 500_000, 3_000_000
+SLICE_WINDOWS, MOST_HELD = 500_000, 2_000_000
 # Bytes of text whose windows are built at once, and that are scored in one pass over the stored tree.
-PIECE, RUN = 2_000_000, 16_000_000
+PIECE, RUN = 2_000_000, 8_000_000
 # A block of word lists closes after so many words.
 BLOCK_WORDS = 2_000_000
 BASE_PRIOR = 0.1
@@ -89,8 +89,7 @@ def grow(windows: np.ndarray, counts: np.ndarray, depths: range, shorter: list[L
     """
     levels = []
     for depth in depths:
-        own, place = np.unique(windows & _mask(depth), return_inverse=True)
-        n = np.bincount(place, counts, len(own)).astype(np.int64)
+        own, n = _merged(windows & _mask(depth), counts)
         contexts, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
         if not len(own):
             break
@@ -134,14 +133,25 @@ def _runs(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
 
 
 def _merged(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    own, place = np.unique(windows, return_inverse=True)
-    return own, np.bincount(place, counts, len(own)).astype(np.int64)
+    """The distinct windows in order, with their summed counts."""
+    order = np.argsort(windows)
+    windows = windows[order]
+    first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]][:len(windows)])
+    return windows[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows and how often they occur; few come more than once."""
     texts = (_symbols((text.as_py() or b"").lower().split()) for batch in batches for text in batch.column(0))
-    held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held, size = [nothing], 0
+
+    def merge() -> pa.RecordBatch:
+        windows, counts = (np.concatenate(part) for part in zip(*held))
+        held.clear()
+        held.append(_merged(windows, counts))
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in held[0]], ["window", "n"])
+
     for run in _runs(texts):
         symbols = np.frombuffer(b"".join(run), np.uint8)
         # The filling before a text is context only.
@@ -149,12 +159,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for back in range(DEPTH):
             inside[np.cumsum([0, *map(len, run[:-1])]) + back] = False
         for start, windows in _windows(symbols):
-            found = np.unique(windows[inside[start:start + len(windows)]], return_counts=True)
-            held = _merged(*(np.concatenate(pair) for pair in zip(held, found)))
-            if len(held[0]) > MOST_HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in held], ["window", "n"])
-                held = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(v) for v in held], ["window", "n"])
+            held.append(np.unique(windows[inside[start:start + len(windows)]], return_counts=True))
+            size += len(held[-1][0])
+            if size > MOST_HELD // 2:
+                merged, size = merge(), 0
+                if merged.num_rows > MOST_HELD:
+                    held = [nothing]
+                    yield merged
+    yield merge()
 
 
 class SuffixTree(NamedTuple):

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,3 +304,18 @@ def test_shards_are_balanced_and_gapless(spark, rows, docs, empty):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.shard_by_bytes(docs, 3).count() == len(rows)
     assert sharding.shard_by_bytes(empty, 3).count() == 0
+
+
+def test_windows_are_merged_only_when_many_wait(monkeypatch):
+    merged, merges = suffix_tree._merged, []
+    monkeypatch.setattr(suffix_tree, "_merged", lambda *held: merges.append(1) or merged(*held))
+    monkeypatch.setattr(suffix_tree, "PIECE", 100)
+    texts = [b"to be or not to be"] * 200
+    found = {}
+    for batch in suffix_tree._counted(iter([pa.record_batch([pa.array(texts)], ["text"])])):
+        for window, n in zip(*(column.to_pylist() for column in batch)):
+            found[window] = found.get(window, 0) + n
+    symbols = suffix_tree._symbols(texts[0].split())
+    plain = Counter(int.from_bytes(symbols[k - suffix_tree.DEPTH:k + 1]) for k in range(suffix_tree.DEPTH, len(symbols)))
+    assert found == {window: 200 * n for window, n in plain.items()}
+    assert len(merges) == 1
