@@ -1,4 +1,4 @@
-"""Near duplicates: one-permutation hashing, banded buckets, stars, then rare shared shingles.
+"""Near duplicates: one-permutation hashing, banded buckets, stars, then rare shared differences.
 
 One hash pass gives every distinct shingle set a signature: the smallest hash
 per bin, with empty bins filled from bins that a random order picks (optimal
@@ -7,9 +7,11 @@ In a bucket every member is first compared with one centre only, so a group of
 thousands of copies costs thousands of comparisons, not millions.
 
 Members of buckets that then still hold several components may have similar
-partners that the centre did not link them with. Two similar sets must share one of their rarest
-shingles, so each of these members meets all others with which it does: again
-first one centre per shingle, then all that are still in other components. That
+partners that the centre did not link them with. Two sets differ from each other
+exactly where their differences from the centre differ, so what a group of copies has in
+common cancels out. Two similar sets that the centre did not link must share one of the
+rarest of these differences, so each member meets the others with which it does: again
+first one per difference, then all that are still in other components. That
 leaves out only pairs that share no bucket, cannot be similar or are linked already. Every
 link is confirmed on the full shingle sets.
 """
@@ -17,7 +19,7 @@ link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,15 @@ from eventloom.session import materialize
 # At similarity 0.75 a pair misses all 32 bands of 4 bins once in 200,000 times.
 BINS, BAND = 128, 4
 SIMILAR = 75  # percent
+# Sets of n and m shingles are similar if at most UNLIKE * (n + m) / ALIKE shingles are in one of them only.
+UNLIKE, ALIKE = 100 - SIMILAR, 100 + SIMILAR
+# Sets in neighbouring size classes meet; each class reaches to so many times its smallest size.
+SIZE_CLASS = 1.4
 SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 DONORS = np.random.default_rng(3).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 BAND_KEYS = np.random.default_rng(4).integers(1, 1 << 63, (BINS // BAND, BAND), dtype=np.uint64) | np.uint64(1)
 SHINGLED = (StructType().add("n_shingles", "long").add("set_key", "binary").add("bands", ArrayType(LongType())))
+DIFFERENCE = StructType().add("n", "long").add("n_centre", "long").add("shingles", ArrayType(LongType()))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -82,76 +89,99 @@ def _similar(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterato
         yield pd.Series(out, dtype=bool)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield pd.Series([shingle_set(text).view(np.int64) for text in batch], dtype=object)
+@F.pandas_udf(DIFFERENCE)
+def _difference(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """The shingles that only one of centre and member has, and the sizes of both sets."""
+    last, centre = None, None
+    for nodes, ones, others in texts:
+        rows = []
+        for node, one, other in zip(nodes, ones, others):
+            if node != last:
+                last, centre = node, shingle_set(one)
+            member = shingle_set(other)
+            rows.append((len(member), len(centre), np.setxor1d(centre, member, assume_unique=True).view(np.int64)))
+        yield pd.DataFrame(rows, columns=DIFFERENCE.names)
 
 
 def _sizes_allow(one: Column, other: Column) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILAR
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (a, b) pairs whose full sets are similar. Each pair carries one text, then meets the other."""
+def _compared(pairs: DataFrame, texts: DataFrame, compare: Callable[..., Column]) -> tuple[DataFrame, Column]:
+    """The (a, b) pairs with both texts, and what ``compare`` finds for them. Each pair carries one text, then meets the other."""
     one = texts.select(F.col("node").alias("a"), F.col("text").alias("one"))
     other = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-    met = pairs.join(other, "b").join(one, "a")
-    return materialize(met.where(_similar("a", F.col("one").cast("binary"), F.col("other").cast("binary")))
-                       .select("a", "b"), "near_links")
+    return pairs.join(other, "b").join(one, "a"), compare("a", F.col("one").cast("binary"), F.col("other").cast("binary"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The (a, b) pairs whose full sets are similar."""
+    met, similar = _compared(pairs, texts, _similar)
+    return materialize(met.where(similar).select("a", "b"), "near_links")
 
 
 def _open_members(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another component they may not have met.
+    """(a, b): the centre and each other node of the buckets in which components are left that may not have met.
 
-    The first centre of a bucket has met all its members, so it does not count.
+    The centre of a bucket has met all its members, so it does not count.
     """
     labelled = shared.where("node <> centre").join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
+        "bucket", "centre", "node", F.coalesce("component", "node").alias("component"))
     several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return materialize(labelled.join(several, "bucket").select("node").distinct(), "open_members")
+    return materialize(labelled.join(several, "bucket").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(),
+                       "open_members")
 
 
-def _rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, n, shingle, left): the rarest shingles of each set that others hold too.
+def _rare_differences(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(centre, node, n, n_centre, excess, shingle, left): each set's differences from its centre that others share.
 
-    All sets have their shingles in one order, rarest first; ``left`` counts
-    the shingles of the set from this one on. Two sets have at most as many in
-    common as are left from their first common one. Those with too few left
-    for any similar set are not listed.
+    All differences from one centre have one order, rarest first; ``left``
+    counts those of the set from this one on. Two sets share at most as many as
+    are left from their first common one. Similar sets share at least half the
+    sum of their excesses: ``excess`` / ALIKE is the number of differences less
+    the set's part of those that similar sets may have from each other.
+    Differences with too few left for any similar set are not listed.
     """
-    sets = materialize(members.join(texts, "node").select("node", _shingles(F.col("text").cast("binary")).alias("shingles")), "open_sets")
-    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    held = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
-    # Shingles that only one set holds come first and meet nothing.
-    common = each.join(held, "shingle").groupBy("node", "n").agg(
+    met, difference = _compared(members, texts, _difference)
+    sets = materialize(met.select(F.col("a").alias("centre"), F.col("b").alias("node"), difference.alias("d"))
+                       .select("centre", "node", "d.*"), "open_sets")
+    each = sets.select("centre", "node", "n", "n_centre", (F.size("shingles") * ALIKE - F.col("n") * UNLIKE).alias("excess"),
+                       F.explode("shingles").alias("shingle"))
+    held = each.groupBy("centre", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    # Differences that only one set has come first and meet nothing.
+    own = ["centre", "node", "n", "n_centre", "excess"]
+    common = each.join(held, ["centre", "shingle"]).groupBy(*own).agg(
         F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
-    placed = common.select("node", "n", F.size("common").alias("size"), F.posexplode("common").alias("at", "one")).select(
-        "node", "n", "one.shingle", (F.col("size") - F.col("at")).alias("left"))
-    return materialize(placed.where(F.col("left") * 100 >= F.col("n") * SIMILAR), "rare_shingles")
+    placed = common.select(*own, F.size("common").alias("size"), F.posexplode("common").alias("at", "one")).select(
+        *own, "one.shingle", (F.col("size") - F.col("at")).alias("left"))
+    return materialize(placed.where(_may_be_nearer() | _may_be_farther()), "rare_differences")
 
 
-def _rare_pairs(rare: DataFrame, components: DataFrame, stars: bool) -> DataFrame:
-    """The (a, b) pairs in different components that can be similar; with ``stars``, those of one centre per shingle.
+def _may_be_nearer() -> Column:
+    """Whether enough is left for a similar set with a larger excess that the centre did not link."""
+    return F.col("left") * 2 * ALIKE >= F.col("excess") + F.greatest(F.col("excess"), F.col("n_centre") * UNLIKE)
 
-    Similar sets of n and m shingles have SIMILAR * (n + m) / (100 + SIMILAR) in common.
-    """
-    large = rare.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    small = large.where(F.col("left") * (100 + SIMILAR) >= F.col("n") * 2 * SIMILAR)
-    if stars:
-        small = small.groupBy("shingle").agg(F.min(F.struct("n", "node", "component", "left")).alias("centre")).select("shingle", "centre.*")
-    small, large = (side.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("n", "node", "component", "left")))
-                    for side, name in ((small, "s"), (large, "l")))
-    return small.join(large, "shingle").where(
-        (F.col("component_s") != F.col("component_l")) & (F.struct("n_s", "node_s") < F.struct("n_l", "node_l"))
-        & (F.least("left_s", "left_l") * (100 + SIMILAR) >= (F.col("n_s") + F.col("n_l")) * SIMILAR)).select(
-        F.least("node_s", "node_l").alias("a"), F.greatest("node_s", "node_l").alias("b")).distinct()
+
+def _may_be_farther() -> Column:
+    """Whether the centre did not link the set, and enough is left for a similar one with a smaller excess."""
+    return (F.col("excess") > F.col("n_centre") * UNLIKE) & (
+        F.col("left") * ALIKE * SIMILAR >= F.col("excess") * SIMILAR - F.col("n") * UNLIKE * 100)
 
 
-def _in_one_bucket(pairs: DataFrame, bands: DataFrame) -> DataFrame:
-    """The (a, b) pairs that agree in a whole band."""
-    one, other = (bands.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")) for side in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").where(F.arrays_overlap("bands_a", "bands_b")).select("a", "b")
+def _rare_pairs(rare: DataFrame, components: DataFrame, stars: bool) -> DataFrame:
+    """The (a, b) pairs in different components that can be similar; with ``stars``, those of one set per difference."""
+    labelled = rare.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    near, far = labelled.where(_may_be_nearer()), labelled.where(_may_be_farther())
+    if stars:
+        near = near.groupBy("centre", "shingle").agg(F.min(F.struct("excess", "node", "n", "component", "left")).alias("first")).select(
+            "centre", "shingle", "first.*")
+    near, far = (side.select("centre", "shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("excess", "node", "n", "component", "left")))
+                 for side, name in ((near, "n"), (far, "f")))
+    return near.join(far, ["centre", "shingle"]).where(
+        (F.col("component_n") != F.col("component_f")) & (F.struct("excess_n", "node_n") < F.struct("excess_f", "node_f"))
+        & _sizes_allow(F.col("n_n"), F.col("n_f"))
+        & (F.least("left_n", "left_f") * 2 * ALIKE >= F.col("excess_n") + F.col("excess_f"))).select(
+        F.least("node_n", "node_f").alias("a"), F.greatest("node_n", "node_f").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,9 +203,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = materialize(features.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("node").alias("node"), F.min("doc_id").alias("lowest")), "shingle_sets")
     carriers = features.join(sets.select("node"), "node", "left_semi")
-    members = carriers.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("n"))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    shared = materialize(members.join(centres.select("bucket", "centre"), "bucket"), "shared_buckets")
+    # A bucket holds sets of like sizes, so that no centre is much larger than the others.
+    size = F.floor(F.log(SIZE_CLASS, F.col("n_shingles")))
+    members = carriers.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"), size.alias("size")).select(
+        F.explode(F.array(F.xxhash64("band", "size"), F.xxhash64("band", F.col("size") + 1))).alias("bucket"), "node", "n")
+    several = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = materialize(members.join(several, "bucket"), "large_buckets")
+    # The text that a group's copies were made from meets more of them than any copy does, so it is the best centre.
+    popular = met.groupBy("node").agg(F.sum("size").alias("meets"))
+    centres = met.join(popular, "node").groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
+    shared = materialize(met.select("bucket", "node", "n").join(centres, "bucket"), "shared_buckets")
 
     candidates = carriers.join(shared.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
     candidates = materialize(candidates, "near_candidates")
@@ -189,11 +226,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         _sizes_allow(F.col("n"), F.col("n_centre"))).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     links = _confirmed(stars, bodies)
     components = connected_components(links)
-    members = _open_members(shared, components)
-    rare = _rare_shingles(members, bodies)
-    bands = materialize(features.join(members, "node", "left_semi").select("node", "bands"), "open_bands")
+    rare = _rare_differences(_open_members(shared, components), bodies)
     for stars in (True, False):
-        more = _confirmed(_in_one_bucket(_rare_pairs(rare, components, stars), bands), bodies)
+        more = _confirmed(_rare_pairs(rare, components, stars), bodies)
         if not more.isEmpty():
             components = connected_components(
                 components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -275,6 +275,30 @@ def test_near_duplicates_are_found_among_texts_that_share_a_passage(spark):
     assert got == {i: i - i % 2 if 100 <= i < 140 else i for i in range(500)}
 
 
+def test_near_duplicates_compare_few_pairs_of_a_large_group_of_copies(spark, monkeypatch):
+    original, rng = [f"w{k}" for k in range(150)], random.Random(5)
+
+    def copy(i: int) -> str:  # most copies stay below the limit to each other, a few pairs share their changes
+        own = random.Random(i // 2 if i % 40 < 2 else -i)
+        changed = {k: f"new{own.random()}" for k in own.sample(range(150), own.randint(4, 14) if i else 0)}
+        changed[rng.randrange(150)] = f"last{i}"
+        return " ".join(changed.get(k, word) for k, word in enumerate(original))
+
+    texts, compared, confirmed = [copy(i) for i in range(400)], [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, t: (compared.append(pairs.count()), confirmed(pairs, t))[1])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    lowest = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and lowest[a] != lowest[b]:
+                low, high = sorted((lowest[a], lowest[b]))
+                lowest = [low if one == high else one for one in lowest]
+    assert got == dict(enumerate(lowest)) and 100 < len(set(lowest)) < 390
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_mix_meets_targets_and_agrees_with_itself(spark, empty):
     sizes = [(i, "big" if i % 3 else ["a", "b", None][i % 9 // 3], 5 + i * 7 % 40) for i in range(3000)]
     table = spark.createDataFrame(sizes, "doc_id long, source string, size long")
