@@ -39,7 +39,7 @@ SHALLOW = 2
 # Windows of a slice of the tree, and distinct windows that a task counts before it passes them on.
 SLICE_WINDOWS, MOST_HELD = 500_000, 2_000_000
 # Bytes of text whose windows are built at once, and that are scored in one pass over the stored tree.
-PIECE, RUN = 2_000_000, 8_000_000
+PIECE, RUN = 2_000_000, 4_000_000
 # A block of word lists closes after so many words.
 BLOCK_WORDS = 2_000_000
 BASE_PRIOR = 0.1
@@ -189,8 +189,10 @@ class SuffixTree(NamedTuple):
         found = np.full(len(windows), 1 / 256)
         for level in self.shallow:
             found = level.refine(windows, found)
-        order = np.argsort(_slice(windows, self.slices), kind="stable")
-        bounds = np.searchsorted(_slice(windows, self.slices)[order], np.arange(self.slices + 1))
+        slices = _slice(windows, self.slices)
+        bounds = np.append(0, np.cumsum(np.bincount(slices, minlength=self.slices)))
+        order = np.argsort(slices, kind="stable")
+        del slices
         for number, level in self.deep():
             own = order[bounds[number]:bounds[number + 1]]
             found[own] = level.refine(windows[own], found[own])

@@ -9,9 +9,11 @@ import functools
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -218,6 +220,18 @@ def test_suffix_tree_scores_equal_their_definition(spark, monkeypatch):
     assert list(got) == pytest.approx([likelihood(texts, t, 5, suffix_tree.DEPTH) for t in asked])
 
 
+def test_suffix_tree_scores_large_texts_in_bounded_memory():
+    rng = np.random.default_rng(1)
+    texts = [suffix_tree.TEXT_START + rng.integers(97, 123, 50_000, np.uint8).tobytes() for _ in range(200)]
+    tree = suffix_tree.SuffixTree([], 50, [])
+    tracemalloc.start()
+    scores = np.concatenate([tree.scores(run) for run in suffix_tree._runs(iter(texts))])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores == pytest.approx(np.full(200, -50_000 * np.log10(256)))
+    assert peak < 400e6, peak
+
+
 def test_suffix_tree_beats_word_frequencies_on_texts_not_learned(spark, sf_dir):
     got = queries.text_likelihoods(spark, sf_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert got[0] > got[1]
