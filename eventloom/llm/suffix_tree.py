@@ -18,7 +18,9 @@ word of a block meets the corpus vocabulary once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 from math import log10
 from typing import NamedTuple
 
@@ -40,6 +42,8 @@ SHALLOW = 2
 SLICE_WINDOWS, MOST_HELD = 500_000, 2_000_000
 # Bytes of text whose windows are built at once, and that are scored in one pass over the stored tree.
 PIECE, RUN = 2_000_000, 4_000_000
+# A task remembers the probabilities of up to two to this power windows.
+REMEMBERED_BITS = 21
 # A block of word lists closes after so many words.
 BLOCK_WORDS = 2_000_000
 BASE_PRIOR = 0.1
@@ -50,7 +54,10 @@ TOKENS = ("block long, doc_id long, held_out boolean, score double, ids binary,
 
 
 class Level(NamedTuple):
-    """All states of one depth, by ascending context, and the windows (context and next byte) seen after them."""
+    """All states of one depth, by ascending context, and the windows (context and next byte) seen after them.
+
+    Windows are laid out by :func:`_nearest_first`, so that sorted ones meet the states of every depth nearly in order.
+    """
     depth: int
     contexts: np.ndarray
     totals: np.ndarray
@@ -73,8 +80,18 @@ class Level(NamedTuple):
         return probability
 
 
+def _nearest_first(windows: np.ndarray) -> np.ndarray:
+    """Windows with the bytes of their context turned round: the nearest to the next byte weighs most."""
+    turned = windows.byteswap().view(np.uint64)  # the next byte, then the context
+    turned <<= 8
+    turned >>= 8
+    turned |= (windows & 0xFF).view(np.uint64)
+    return turned.view(np.int64)
+
+
 def _mask(depth: int) -> int:
-    return (1 << 8 * (depth + 1)) - 1
+    """The next byte and the ``depth`` nearest bytes of the context."""
+    return ((1 << 8 * depth) - 1 << 8 * (DEPTH + 1 - depth)) | 0xFF
 
 
 def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -87,7 +104,7 @@ def grow(windows: np.ndarray, counts: np.ndarray, depths: range, shorter: list[L
     A context stays if its log-likelihood gain over the shorter states exceeds
     half the logarithm of its occurrences for every next byte it has.
     """
-    levels = []
+    levels, windows = [], _nearest_first(windows)
     for depth in depths:
         own, n = _merged(windows & _mask(depth), counts)
         contexts, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
@@ -105,7 +122,7 @@ def grow(windows: np.ndarray, counts: np.ndarray, depths: range, shorter: list[L
 
 
 def _symbols(words: list[bytes]) -> bytes:
-    return TEXT_START + b"".join(w + WORD_END for w in words) + TEXT_END
+    return TEXT_START + WORD_END.join([*words, TEXT_END])
 
 
 def _windows(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -169,6 +186,31 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield merge()
 
 
+class Remembered:
+    """log10 probabilities of windows met before, each at the one place that its hash names; later ones replace earlier ones."""
+
+    def __init__(self):
+        self.windows = np.full(1 << REMEMBERED_BITS, -1, np.int64)
+        self.logs = np.zeros(1 << REMEMBERED_BITS)
+
+    @staticmethod
+    def _places(windows: np.ndarray) -> np.ndarray:
+        mixed = windows.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed >>= np.uint64(64 - REMEMBERED_BITS)
+        return mixed.view(np.int64)
+
+    def find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' values, and where in ``windows`` those stand that have none yet."""
+        places = self._places(windows)
+        return self.logs[places], np.flatnonzero(self.windows[places] != windows).astype(np.int32)
+
+    def add(self, windows: np.ndarray, logs: np.ndarray) -> None:
+        places = self._places(windows)
+        self.windows[places] = windows
+        stay = self.windows[places] == windows
+        self.logs[places[stay]] = logs[stay]
+
+
 class SuffixTree(NamedTuple):
     """The shallow levels, and the files that hold the others in ``slices`` slices."""
     shallow: list[Level]
@@ -185,33 +227,46 @@ class SuffixTree(NamedTuple):
                         yield row["slice"], Level(row["depth"], *(np.frombuffer(row[k], np.int64) for k in Level._fields[1:]))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Probability of the last byte of each window after the bytes before it."""
+        """Probability of the next byte of each window, nearest bytes first, after its context."""
         found = np.full(len(windows), 1 / 256)
         for level in self.shallow:
             found = level.refine(windows, found)
-        slices = _slice(windows, self.slices)
+        nearest = (windows >> 8 * (DEPTH - 2)).astype(np.int32)
+        slices = (nearest >> 16 | nearest & 0xFF00 | (nearest & 0xFF) << 16) % self.slices
+        del nearest
         bounds = np.append(0, np.cumsum(np.bincount(slices, minlength=self.slices)))
-        order = np.argsort(slices, kind="stable")
+        order = np.argsort(slices.astype(np.min_scalar_type(self.slices)), kind="stable")  # fast for small types
         del slices
         for number, level in self.deep():
             own = order[bounds[number]:bounds[number + 1]]
             found[own] = level.refine(windows[own], found[own])
         return found
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text, given as its symbols."""
+    def scores(self, texts: list[bytes], remembered: Remembered | None = None) -> np.ndarray:
+        """log10 probability of each text, given as its symbols. Only windows that are not ``remembered`` are looked up."""
+        remembered = remembered or Remembered()
         symbols = np.frombuffer(b"".join(texts), np.uint8)
-        pieces = []
+        pieces, unknown = [], []
         for start, windows in _windows(symbols):
-            own, inverse = np.unique(windows, return_inverse=True)
-            pieces.append((start, own, inverse.astype(np.int32)))
-        distinct, place = np.unique(np.concatenate([p[1] for p in pieces]), return_inverse=True)
-        logs = np.log10(self.probabilities(distinct))[place]
+            windows = _nearest_first(windows)
+            values, new = remembered.find(windows)
+            own, inverse = np.unique(windows[new], return_inverse=True)
+            pieces.append((start, values, new, len(own), inverse.astype(np.int32)))
+            unknown.append(own)
+        del windows, own, inverse
+        joined = np.concatenate(unknown)
+        unknown.clear()
+        distinct, place = np.unique(joined, return_inverse=True)
+        del joined
+        logs = np.log10(self.probabilities(distinct))
+        remembered.add(distinct, logs)
+        logs = logs[place]
+        del distinct, place
         ends = np.cumsum([len(t) for t in texts])
         firsts, total, used = np.r_[0, ends[:-1]] + DEPTH, np.zeros(len(texts)), 0
-        for start, own, inverse in pieces:
-            values = logs[used:used + len(own)][inverse]
-            used += len(own)
+        for start, values, new, size, inverse in pieces:
+            values[new] = logs[used:used + size][inverse]
+            used += size
             stop = start + len(values)
             here = np.flatnonzero((ends > start) & (firsts < stop))
             # Each text's part of the piece, and the filling after it.
@@ -220,11 +275,6 @@ class SuffixTree(NamedTuple):
         return total
 
 
-def _slice(windows, slices: int):
-    """The slice of a window: the last three bytes of its context decide."""
-    return (windows >> 8 & 0xFFFFFF) % slices
-
-
 def fit_tree(texts: DataFrame, depth: int = DEPTH, least_seen: int = LEAST_SEEN) -> SuffixTree:
     """The tree of a table of one binary column of texts, with contexts of up to ``depth`` bytes.
 
@@ -232,7 +282,7 @@ def fit_tree(texts: DataFrame, depth: int = DEPTH, least_seen: int = LEAST_SEEN)
     """
     windows = materialize(texts.mapInArrow(_counted, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")),
                           "text_windows")
-    ends = windows.groupBy(F.col("window").bitwiseAND(_mask(SHALLOW)).alias("window")).agg(F.sum("n").alias("n"))
+    ends = windows.groupBy(F.col("window").bitwiseAND((1 << 8 * (SHALLOW + 1)) - 1).alias("window")).agg(F.sum("n").alias("n"))
     few = ends.toArrow()  # at most 2**24 rows
     shallow = grow(few.column("window").to_numpy(), few.column("n").to_numpy(), range(min(depth, SHALLOW) + 1), [], least_seen)
     slices = 1 + windows.count() // SLICE_WINDOWS
@@ -247,12 +297,13 @@ def fit_tree(texts: DataFrame, depth: int = DEPTH, least_seen: int = LEAST_SEEN)
                          **{f: pa.array([getattr(level, f).astype(np.int64).tobytes() for level in levels], pa.binary())
                             for f in fields}})
 
+    # The last three bytes of the context decide.
     stored = windows.withColumn("slice", F.expr(f"(shiftright(window, 8) & {0xFFFFFF}) % {slices}")).groupBy("slice").applyInArrow(
         branches, "slice long, depth int, " + ", ".join(f"{f} binary" for f in fields))
     return SuffixTree(shallow, slices, materialize(stored, "suffix_tree").inputFiles())
 
 
-def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenised(learned: Callable[[], SuffixTree]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of two kinds: documents with their score as counts over their block's words, and those words."""
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
                         ("ids", pa.binary()), ("counts", pa.binary()), ("id", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
@@ -262,7 +313,11 @@ def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterato
             pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, places, learnt = TaskContext.get().partitionId() << 32, 0, {}, np.zeros(1 << 16, np.int64)
+        def numbers() -> defaultdict[bytes, int]:
+            return defaultdict(count().__next__)  # each new word gets the next number
+
+        tree, remembered = learned(), Remembered()
+        block, size, places, learnt = TaskContext.get().partitionId() << 32, 0, numbers(), np.zeros(1 << 16, np.int64)
 
         def word_list() -> pa.RecordBatch:
             return rows(len(places), block=[block] * len(places), id=np.arange(len(places), dtype=np.int32),
@@ -273,10 +328,10 @@ def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterato
                 continue
             blocks, ids, counts, lists = [], [], [], []
             texts = (_symbols((text.as_py() or b"").lower().split()) for text in batch.column(2))
-            scored = np.concatenate([scores(run) for run in _runs(texts)])
+            scored = np.concatenate([tree.scores(run, remembered) for run in _runs(texts)])
             for held_out, text in zip(batch.column(1).to_pylist(), batch.column(2)):
                 words = (text.as_py() or b"").lower().split()
-                own, times = np.unique(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words)),
+                own, times = np.unique(np.fromiter(map(places.__getitem__, words), np.int32, len(words)),
                                        return_counts=True)
                 while len(places) > len(learnt):
                     learnt = np.append(learnt, np.zeros_like(learnt))
@@ -288,7 +343,7 @@ def _tokenised(scores: Callable[[list[bytes]], np.ndarray]) -> Callable[[Iterato
                 size += len(words)
                 if size >= BLOCK_WORDS:
                     lists.append(word_list())
-                    block, size, places, learnt = block + 1, 0, {}, np.zeros(1 << 16, np.int64)
+                    block, size, places, learnt = block + 1, 0, numbers(), np.zeros(1 << 16, np.int64)
             yield from lists
             yield rows(batch.num_rows, block=blocks, doc_id=batch.column(0), held_out=batch.column(1), score=scored,
                        ids=ids, counts=counts)
@@ -307,7 +362,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), held_out.alias("held_out"),
                         F.col(text).cast("binary").alias("text"))
     tree = docs.sparkSession.sparkContext.broadcast(fit_tree(texts.where("NOT held_out").select("text")))
-    tokens = materialize(texts.mapInArrow(_tokenised(lambda symbols: tree.value.scores(symbols)), TOKENS), "text_tokens")
+    tokens = materialize(texts.mapInArrow(_tokenised(lambda: tree.value), TOKENS), "text_tokens")
     words = tokens.where("word IS NOT NULL").select("block", "id", "word", "n")
     texts = tokens.where("word IS NULL")
     vocabulary = materialize(words.groupBy("word").agg(F.sum("n").alias("total")).where("total > 0"), "vocabulary")

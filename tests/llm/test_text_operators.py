@@ -232,6 +232,18 @@ def test_suffix_tree_scores_large_texts_in_bounded_memory():
     assert peak < 400e6, peak
 
 
+def test_windows_are_looked_up_once(monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(suffix_tree.SuffixTree, "probabilities",
+                        lambda self, windows: looked_up.append(len(windows)) or np.full(len(windows), 0.1))
+    tree, remembered = suffix_tree.SuffixTree([], 1, []), suffix_tree.Remembered()
+    texts = [suffix_tree._symbols(words) for words in ([b"\0"], [b"one", b"two", b"one", b"two"])]
+    expected = [-(len(text) - suffix_tree.DEPTH) for text in texts]
+    assert list(tree.scores(texts, remembered)) == list(tree.scores(texts, remembered)) == pytest.approx(expected)
+    # 20 bytes and 6 between the texts, less 2 after a repeated context; then none
+    assert looked_up == [24, 0]
+
+
 def test_suffix_tree_beats_word_frequencies_on_texts_not_learned(spark, sf_dir):
     got = queries.text_likelihoods(spark, sf_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert got[0] > got[1]
